@@ -20,6 +20,7 @@ once complete.
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +54,24 @@ class Tables:
 
 # ---------------------------------------------------------------- cleaning
 
+def _carry_new_id(raw: DataFrame):
+    return [F.col("_new_id")] if "_new_id" in raw.columns else []
+
+
+def _id(key: str, raw: DataFrame):
+    """The parsed id, or the new id handed out to a row without one."""
+    if "_new_id" in raw.columns:
+        return F.when(F.col(key).isNull(), F.col("_new_id")).otherwise(to_id(key))
+    return to_id(key)
+
+
 def cleaned_customers(raw: DataFrame) -> DataFrame:
     """Raw customer rows with every field cleaned once, then typed."""
-    c = raw.select(*[clean(col).alias(col) for col in schemas.CUSTOMER_COLUMNS])
+    c = raw.select(*[clean(col).alias(col) for col in schemas.CUSTOMER_COLUMNS],
+                   *_carry_new_id(raw))
     return c.select(
         F.col("ID").alias("_raw_key"),
-        to_id("ID").alias("id"),
+        _id("ID", raw).alias("id"),
         F.col("FN").alias("firstName"),
         F.col("LN").alias("lastName"),
         F.col("EM").alias("email"),
@@ -92,10 +105,11 @@ def customer_rules(df: DataFrame, with_city: bool = True) -> dict:
 
 
 def cleaned_products(raw: DataFrame) -> DataFrame:
-    c = raw.select(*[clean(col).alias(col) for col in schemas.PRODUCT_COLUMNS])
+    c = raw.select(*[clean(col).alias(col) for col in schemas.PRODUCT_COLUMNS],
+                   *_carry_new_id(raw))
     return c.select(
         F.col("ID").alias("_raw_key"),
-        to_id("ID").alias("id"),
+        _id("ID", raw).alias("id"),
         F.col("Name").alias("name"),
         to_money("Price").alias("currentPrice"),
         to_int("QOH").alias("availableQuantity"),
@@ -114,10 +128,11 @@ def product_rules(df: DataFrame) -> dict:
 
 
 def cleaned_orders(raw: DataFrame) -> DataFrame:
-    c = raw.select(*[clean(col).alias(col) for col in schemas.ORDER_COLUMNS])
+    c = raw.select(*[clean(col).alias(col) for col in schemas.ORDER_COLUMNS],
+                   *_carry_new_id(raw))
     return c.select(
         F.col("OID").alias("_raw_key"),
-        to_id("OID").alias("id"),
+        _id("OID", raw).alias("id"),
         to_date_any("Ordered").alias("datePlaced"),
         to_date_any("Shipped").alias("dateShipped"),
         to_id("CID").alias("customer_id"),
@@ -151,33 +166,46 @@ def orderline_rules(df: DataFrame) -> dict:
 
 # ---------------------------------------------------------------- ids
 
-def max_valid_id(cleaned: DataFrame) -> int:
-    """Largest valid id of a cleaned table, 0 when there is none."""
-    top = cleaned.agg(F.max("id")).first()[0]
+def max_valid_id(raw: DataFrame, id_col: str) -> int:
+    """Largest valid id among a raw table's rows, 0 when there is none."""
+    top = raw.agg(F.max(to_id(clean(id_col)))).first()[0]
     return int(top) if top is not None else 0
 
 
-def with_new_ids(cleaned: DataFrame, start: int = None) -> DataFrame:
-    """Rows whose raw id is NULL or empty get ids start+1 .. start+k, start
-    being the largest valid id already used (0 is an ordinary id)."""
-    if start is None:
-        start = max_valid_id(cleaned)
-    have = cleaned.where(F.col("_raw_key").isNotNull())
-    missing = number_in_scan_order(
-        cleaned.where(F.col("_raw_key").isNull()).drop("id"), "id", start)
+def with_raw_ids(raw: DataFrame, id_col: str) -> DataFrame:
+    """Adds ``_new_id``: rows whose raw id is NULL or empty get start+1 ..
+    start+k, start being the largest valid id already used (0 is an ordinary
+    id); other rows get NULL.
+
+    Numbering runs on the scan itself, before any shuffle, so a recomputed
+    task hands out the same numbers.
+    """
+    start = max_valid_id(raw, id_col)
+    blank = clean(id_col).isNull()
+    have = raw.where(~blank).withColumn("_new_id", F.lit(None).cast("bigint"))
+    missing = number_in_scan_order(raw.where(blank), "_new_id", start)
     return have.unionByName(missing)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a small input over the session's parallelism before per-row
+    work. An input with fewer splits than the parallelism is small (each
+    split is at most ``spark.sql.files.maxPartitionBytes``), so the
+    round-robin shuffle is cheap; a large input is left as it is."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def new_ids(raw: RawTables) -> DataFrame:
     """``(table_name, id)`` for every id handed out to a row that had none."""
     parts = []
-    for name, cleaned in (("customer", cleaned_customers(raw.customers)),
-                          ("product", cleaned_products(raw.products)),
-                          ("order", cleaned_orders(raw.orders))):
-        start = max_valid_id(cleaned)
-        missing = number_in_scan_order(
-            cleaned.where(F.col("_raw_key").isNull()).select("_raw_key"), "id", start)
-        parts.append(missing.select(F.lit(name).alias("table_name"), "id"))
+    for name, df, col in (("customer", raw.customers, "ID"), ("product", raw.products, "ID"),
+                          ("order", raw.orders, "OID")):
+        ided = with_raw_ids(df.select(col), col)
+        parts.append(ided.where(F.col("_new_id").isNotNull())
+                     .select(F.lit(name).alias("table_name"), F.col("_new_id").alias("id")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -186,7 +214,7 @@ def new_ids(raw: RawTables) -> DataFrame:
 def load_city(raw_customers: DataFrame) -> DataFrame:
     """Distinct (zip, city, state) of customer rows carrying a valid zip;
     a zip written with two cities gives two rows."""
-    c = cleaned_customers(raw_customers)
+    c = cleaned_customers(spread(raw_customers))
     return (c.where(F.col("zip").isNotNull())
             .select("zip", F.col("_city").alias("city"), F.col("_state").alias("state"))
             .distinct())
@@ -196,19 +224,31 @@ def _typed(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def ided_customers(raw_customers: DataFrame) -> DataFrame:
+    return cleaned_customers(spread(with_raw_ids(raw_customers, "ID")))
+
+
+def ided_products(raw_products: DataFrame) -> DataFrame:
+    return cleaned_products(spread(with_raw_ids(raw_products, "ID")))
+
+
+def ided_orders(raw_orders: DataFrame) -> DataFrame:
+    return cleaned_orders(spread(with_raw_ids(raw_orders, "OID")))
+
+
 def load_customer(raw_customers: DataFrame) -> DataFrame:
     """One typed Customer row per raw row, repeats kept."""
-    return _typed(with_new_ids(cleaned_customers(raw_customers)), schemas.CUSTOMER)
+    return _typed(ided_customers(raw_customers), schemas.CUSTOMER)
 
 
 def load_product(raw_products: DataFrame) -> DataFrame:
     """One typed Product row per raw row, repeats kept."""
-    return _typed(with_new_ids(cleaned_products(raw_products)), schemas.PRODUCT)
+    return _typed(ided_products(raw_products), schemas.PRODUCT)
 
 
 def load_order(raw_orders: DataFrame) -> DataFrame:
     """One typed Order row per raw row, repeats kept."""
-    return _typed(with_new_ids(cleaned_orders(raw_orders)), schemas.ORDER)
+    return _typed(ided_orders(raw_orders), schemas.ORDER)
 
 
 def load_orderline(raw_orderlines: DataFrame) -> DataFrame:
@@ -219,7 +259,7 @@ def load_orderline(raw_orderlines: DataFrame) -> DataFrame:
     aggregated partially before the shuffle, so a best-selling product costs
     one record per task per order.
     """
-    c = cleaned_orderlines(raw_orderlines)
+    c = cleaned_orderlines(spread(raw_orderlines))
     return (c.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
             .groupBy("order_id", "product_id")
             .agg(F.count(F.lit(1)).cast("int").alias("quantity")))
@@ -235,10 +275,10 @@ def domain_violations(raw: RawTables) -> DataFrame:
                 .where(F.size("_rules") > 0)
                 .select(F.lit(table).alias("table_name"),
                         F.explode("_rules").alias("rule"), "raw_key"))
-    cust = cleaned_customers(raw.customers)
-    prod = cleaned_products(raw.products)
-    order = cleaned_orders(raw.orders)
-    line = cleaned_orderlines(raw.orderlines)
+    cust = cleaned_customers(spread(raw.customers))
+    prod = cleaned_products(spread(raw.products))
+    order = cleaned_orders(spread(raw.orders))
+    line = cleaned_orderlines(spread(raw.orderlines))
     return (explode("customer", cust, customer_rules(cust))
             .unionByName(explode("product", prod, product_rules(prod)))
             .unionByName(explode("order", order, order_rules(order)))
@@ -266,9 +306,9 @@ class Loaded:
 
 
 def loaded_rows(raw: RawTables) -> Loaded:
-    cust = with_new_ids(cleaned_customers(raw.customers))
+    cust = ided_customers(raw.customers)
     cust = cust.withColumn("_rules", failed_rules(customer_rules(cust, with_city=False)))
-    city = (cleaned_customers(raw.customers).where(F.col("zip").isNotNull())
+    city = (cust.where(F.col("zip").isNotNull())
             .select("zip", F.col("_city").alias("city"), F.col("_state").alias("state"))
             .distinct())
     L = schemas.MAX_LENGTH["city"]
@@ -276,9 +316,9 @@ def loaded_rows(raw: RawTables) -> Loaded:
             .withColumn("_rules", failed_rules({
                 "city_too_long": F.length("city") > L["city"],
                 "state_too_long": F.length("state") > L["state"]})))
-    prod = with_new_ids(cleaned_products(raw.products))
+    prod = ided_products(raw.products)
     prod = prod.withColumn("_rules", failed_rules(product_rules(prod)))
-    order = with_new_ids(cleaned_orders(raw.orders))
+    order = ided_orders(raw.orders)
     order = order.withColumn("_rules", failed_rules(order_rules(order)))
     return Loaded(city, cust, prod, order, load_orderline(raw.orderlines))
 
@@ -417,6 +457,12 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
         last, _ = store.latest()
         version = 0 if last is None else last + 1
     loaded = loaded_rows(raw)
+    # The cleaned rows feed every step and the set-aside report; keep them
+    # (memory, then disk) instead of cleaning the raw text again per step.
+    # A lost block is recomputed from the raw files.
+    cached = [loaded.customer, loaded.city, loaded.product, loaded.order, loaded.orderline]
+    for df in cached:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
 
     def save(df, table, sort_by=None):
         store.write(df, table, version, sort_by=sort_by)
@@ -447,6 +493,8 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
         ("city", city), ("customer", customer), ("product", product), ("order", order),
         ("orderline", orderline), ("price_history", history))}
     store.commit(version, {"kind": "full_reload", "row_counts": counts})
+    for df in cached:
+        df.unpersist()
     return counts
 
 

@@ -57,7 +57,7 @@ def check_foreign_key(raw: RawTables) -> DataFrame:
 def zip_city_conflicts(raw_customers: DataFrame) -> DataFrame:
     """Every (city, state) spelling under zips that have more than one, with
     the number of raw customer rows using it."""
-    c = load.cleaned_customers(raw_customers).where(F.col("zip").isNotNull())
+    c = load.cleaned_customers(load.spread(raw_customers)).where(F.col("zip").isNotNull())
     spellings = (c.groupBy("zip", F.col("_city").alias("city"), F.col("_state").alias("state"))
                  .agg(F.count(F.lit(1)).alias("customers")))
     conflicted = (spellings.groupBy("zip").count().where(F.col("count") > 1).select("zip"))
