@@ -8,6 +8,8 @@ refreshed only for products a change touches, and a price change is logged
 when a product's price moves from one non-NULL value to another.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,7 +128,9 @@ def price_as_of(product: DataFrame, updates: DataFrame, instant: str) -> DataFra
     """Every product's price at ``instant`` (UTC): the ``newPrice`` of its
     update with the largest ``ts`` not after the instant (ties by larger
     ``seq``), else the loaded price."""
-    kept = kept_price_updates(updates, product).where(F.col("ts") <= F.to_timestamp(F.lit(instant)))
+    at = datetime.datetime.fromisoformat(instant).replace(tzinfo=datetime.timezone.utc)
+    micros = int(at.timestamp()) * 1_000_000 + at.microsecond
+    kept = kept_price_updates(updates, product).where(F.col("ts") <= F.timestamp_micros(F.lit(micros)))
     last = (kept.groupBy("product_id")
             .agg(F.max_by(F.struct(F.col("newPrice").alias("p")),
                           F.struct("ts", "seq")).alias("_u")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.plans import approximate, buyers, changes, customers, documents, forecast, load
-from tillbook.plans import quality, sales
+from tillbook.plans import quality, recommend, sales
 from tillbook.sources import raw as rawsrc
 from tillbook.sources.documents import read_documents, write_documents
 from tillbook.sources.snapshots import SnapshotStore
@@ -387,3 +387,4 @@ run_household_clusters = _report(customers.household_clusters)
 run_fuzzy_customer_match = _report(customers.fuzzy_customer_match)
 run_customer_segments = _report(customers.customer_segments)
 run_demand_forecast = _report(forecast.demand_forecast)
+run_product_recommendations = _report(recommend.product_recommendations)
