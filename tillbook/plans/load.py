@@ -18,6 +18,7 @@ writes them, parents first, into a new snapshot that becomes visible only
 once complete.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -190,12 +191,15 @@ def with_raw_ids(raw: DataFrame, id_col: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Spreads a small input over the session's parallelism before per-row
     work. An input with fewer splits than the parallelism is small (each
-    split is at most ``spark.sql.files.maxPartitionBytes``), so the
-    round-robin shuffle is cheap; a large input is left as it is."""
+    split is at most ``spark.sql.files.maxPartitionBytes``), so the shuffle
+    is cheap; a large input is left as it is. Rows are hashed on their scan
+    position, which spreads even identical rows evenly and, on a scan, is
+    the same when a task is retried."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return (df.withColumn("_spread", F.monotonically_increasing_id())
+            .repartition(parallelism, "_spread").drop("_spread"))
 
 
 def new_ids(raw: RawTables) -> DataFrame:
@@ -323,22 +327,30 @@ def loaded_rows(raw: RawTables) -> Loaded:
     return Loaded(city, cust, prod, order, load_orderline(raw.orderlines))
 
 
-def _quarantine(df: DataFrame, table: str, key_text, rule, schema) -> DataFrame:
-    """Set-aside rows counted as distinct loaded rows per (key_text, rule)."""
+def _set_aside(df: DataFrame, table: str, key_text, rule, schema) -> DataFrame:
+    """Set-aside rows as ``(table_name, key_text, rule, row)``, ``row`` being
+    the loaded row as JSON text so rows of all tables share one schema."""
     cols = [f.name for f in schema.fields]
-    return (df.select(key_text.alias("key_text"), rule.alias("rule"), *cols)
-            .distinct()
-            .groupBy("key_text", "rule")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), "key_text", "rule", "rows"))
+    return df.select(F.lit(table).alias("table_name"), key_text.alias("key_text"),
+                     rule.alias("rule"), F.to_json(F.struct(*cols)).alias("row"))
+
+
+def summarize_set_aside(parts) -> DataFrame:
+    """One row per (table_name, key_text, rule) with the number of distinct
+    loaded rows set aside under it; all tables in one aggregation."""
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return (rows.distinct().groupBy("table_name", "key_text", "rule")
+            .agg(F.count(F.lit(1)).alias("rows")))
 
 
 def keep_unique(df: DataFrame, table: str, key: str, schema):
     """Steps 1 and 2 for a keyed table: returns (kept rows, set-aside rows)."""
     cols = [f.name for f in schema.fields]
     bad = df.where(F.size("_rules") > 0).select("_raw_key", "_rules", *cols)
-    step1 = _quarantine(bad.select("*", F.explode("_rules").alias("_rule")), table,
-                        F.col("_raw_key"), F.col("_rule"), schema)
+    step1 = _set_aside(bad.select("*", F.explode("_rules").alias("_rule")), table,
+                       F.col("_raw_key"), F.col("_rule"), schema)
     good = df.where(F.size("_rules") == 0).select(*cols).distinct()
     repeated = (good.where(F.col(key).isNotNull()).groupBy(key).count()
                 .where(F.col("count") > 1).select(key))
@@ -347,9 +359,9 @@ def keep_unique(df: DataFrame, table: str, key: str, schema):
     kept = good.where(F.col(key).isNotNull()).join(repeated, key, "left_anti")
     key_text = F.col(key).cast("string")
     out = (step1
-           .unionByName(_quarantine(dup, table, key_text, F.lit("duplicate_key"), schema))
-           .unionByName(_quarantine(null_key, table, F.lit(None).cast("string"),
-                                    F.lit("null_key"), schema)))
+           .unionByName(_set_aside(dup, table, key_text, F.lit("duplicate_key"), schema))
+           .unionByName(_set_aside(null_key, table, F.lit(None).cast("string"),
+                                   F.lit("null_key"), schema)))
     return kept, out
 
 
@@ -364,7 +376,7 @@ def keep_with_parent(child: DataFrame, table: str, fk: str, parent: DataFrame, p
     cols = [f.name for f in schema.fields]
     kept = joined.where(ok).select(*cols)
     lost = joined.where(~ok).select(*cols)
-    return kept, _quarantine(lost, table, key_text, F.lit("missing_parent"), schema)
+    return kept, _set_aside(lost, table, key_text, F.lit("missing_parent"), schema)
 
 
 def keep_city(loaded: Loaded):
@@ -401,8 +413,8 @@ def keep_orderlines(loaded: Loaded, order: DataFrame, product: DataFrame):
     cols = [f.name for f in schemas.ORDERLINE.fields]
     kept = joined.where(ok).select(*cols)
     key_text = F.concat_ws("/", F.col("order_id").cast("string"), F.col("product_id").cast("string"))
-    lost = _quarantine(joined.where(~ok).select(*cols), "orderline", key_text,
-                       F.lit("missing_parent"), schemas.ORDERLINE)
+    lost = _set_aside(joined.where(~ok).select(*cols), "orderline", key_text,
+                      F.lit("missing_parent"), schemas.ORDERLINE)
     return kept, lost
 
 
@@ -418,7 +430,7 @@ def publish_plan(spark: SparkSession, raw: RawTables):
     product, qp = keep_products(loaded)
     order, qo = keep_orders(loaded, customer)
     orderline, ql = keep_orderlines(loaded, order, product)
-    quarantine = qc.unionByName(qcu).unionByName(qp).unionByName(qo).unionByName(ql)
+    quarantine = summarize_set_aside([qc, qcu, qp, qo, ql])
     tables = Tables(city, customer, product, order, orderline, empty_price_history(spark))
     return tables, quarantine
 
@@ -468,30 +480,29 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
         store.write(df, table, version, sort_by=sort_by)
         return store.read(table, version, schemas.TABLE_SCHEMAS.get(table))
 
-    quarantine_parts = []
-    city, q = keep_city(loaded)
-    city = save(city, "city")
-    quarantine_parts.append(q)
-    customer, q = keep_customers(loaded, city)
-    customer = save(customer, "customer")
-    quarantine_parts.append(q)
-    product, q = keep_products(loaded)
-    product = save(product, "product")
-    quarantine_parts.append(q)
-    order, q = keep_orders(loaded, customer)
-    order = save(order, "order")
-    quarantine_parts.append(q)
-    orderline, q = keep_orderlines(loaded, order, product)
-    orderline = save(orderline, "orderline")
-    quarantine_parts.append(q)
-    history = save(empty_price_history(spark), "price_history")
-    quarantine = quarantine_parts[0]
-    for part in quarantine_parts[1:]:
-        quarantine = quarantine.unionByName(part)
-    store.write(quarantine, "quarantine", version)
-    counts = {name: df.count() for name, df in (
-        ("city", city), ("customer", customer), ("product", product), ("order", order),
-        ("orderline", orderline), ("price_history", history))}
+    # Independent writes run as concurrent Spark jobs; children start once
+    # their parents are stored.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        city, q_city = keep_city(loaded)
+        product, q_product = keep_products(loaded)
+        city_job = pool.submit(save, city, "city")
+        product_job = pool.submit(save, product, "product")
+        history_job = pool.submit(save, empty_price_history(spark), "price_history")
+        customer, q_customer = keep_customers(loaded, city_job.result())
+        customer = save(customer, "customer")
+        order, q_order = keep_orders(loaded, customer)
+        order = save(order, "order")
+        product = product_job.result()
+        orderline, q_line = keep_orderlines(loaded, order, product)
+        line_job = pool.submit(save, orderline, "orderline")
+        set_aside = summarize_set_aside([q_city, q_customer, q_product, q_order, q_line])
+        quarantine_job = pool.submit(store.write, set_aside, "quarantine", version)
+        stored = {"city": store.read("city", version, schemas.CITY), "customer": customer,
+                  "product": product, "order": order, "orderline": line_job.result(),
+                  "price_history": history_job.result()}
+        quarantine_job.result()
+        names = list(stored)
+        counts = dict(zip(names, pool.map(lambda n: stored[n].count(), names)))
     store.commit(version, {"kind": "full_reload", "row_counts": counts})
     for df in cached:
         df.unpersist()
