@@ -164,3 +164,15 @@ def large_price_moves(history: DataFrame, ratio: float = 0.5) -> DataFrame:
                           & (F.abs(diff) >= F.col("oldPrice") * F.lit(ratio).cast("decimal(3,2)")))
             .select("id", "product_id", "oldPrice", "newPrice", "ts",
                     (diff.cast("double") / F.col("oldPrice").cast("double")).alias("change_ratio")))
+
+
+def price_changes_by_month(history: DataFrame) -> DataFrame:
+    """Per product and calendar month (UTC) of the change: number of logged
+    price changes, the first old price, the last new price and the net
+    change, from the price history."""
+    month = F.trunc(F.to_date(F.col("ts")), "month")
+    return (history.groupBy("product_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.min_by("oldPrice", "id").alias("first_price"),
+                 F.max_by("newPrice", "id").alias("last_price"))
+            .withColumn("net_change", (F.col("last_price") - F.col("first_price")).cast("decimal(7,2)")))

@@ -142,3 +142,35 @@ def duplicate_customer_emails(customer: DataFrame) -> DataFrame:
 def load_with_quarantine(spark: SparkSession, raw: RawTables) -> DataFrame:
     """Every loaded row the full reload sets aside, with the rule that removed it."""
     return load.publish_plan(spark, raw)[1]
+
+
+def load_reconciliation(raw: RawTables, tables, quarantine: DataFrame) -> DataFrame:
+    """Per table, rows in the raw file, rows the load builds, rows published
+    and distinct rows set aside, so a reload can be reconciled end to end.
+
+    City has no raw file of its own (its raw rows are the customer rows with
+    a valid zip); an order line's raw rows are its unit rows.
+    """
+    counts = {
+        "city": (load.cleaned_customers(raw.customers).where(F.col("zip").isNotNull()),
+                 load.load_city(raw.customers), tables.city),
+        "customer": (raw.customers, raw.customers, tables.customer),
+        "product": (raw.products, raw.products, tables.product),
+        "order": (raw.orders, raw.orders, tables.order),
+        "orderline": (raw.orderlines, load.load_orderline(raw.orderlines), tables.orderline),
+    }
+    aside = (quarantine.groupBy("table_name").agg(F.sum("rows").alias("set_aside_rows")))
+    parts = []
+    for name, (raw_df, loaded, published) in counts.items():
+        parts.append(raw_df.agg(F.count(F.lit(1)).alias("raw_rows"))
+                     .select(F.lit(name).alias("table_name"), "raw_rows")
+                     .join(loaded.agg(F.count(F.lit(1)).alias("loaded_rows"))
+                           .withColumn("table_name", F.lit(name)), "table_name")
+                     .join(published.agg(F.count(F.lit(1)).alias("published_rows"))
+                           .withColumn("table_name", F.lit(name)), "table_name"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return (out.join(aside, "table_name", "left")
+            .select("table_name", "raw_rows", "loaded_rows", "published_rows",
+                    F.coalesce("set_aside_rows", F.lit(0)).cast("bigint").alias("set_aside_rows")))

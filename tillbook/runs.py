@@ -124,6 +124,13 @@ def run_late_changes(spark, data_dir):
                                 rawsrc.read_price_updates(spark, data_dir))
 
 
+def run_load_reconciliation(spark, data_dir):
+    """Raw, loaded, published and set-aside row counts per table."""
+    store = published_store(spark, data_dir)
+    return quality.load_reconciliation(_raw(spark, data_dir), load.snapshot_tables(store, 0),
+                                       store.read("quarantine", 0))
+
+
 def run_duplicate_customer_emails(spark, data_dir):
     return quality.duplicate_customer_emails(_tables(spark, data_dir).customer)
 
@@ -288,6 +295,10 @@ def run_price_change_summary(spark, data_dir):
     return changes.price_change_summary(_history(spark, data_dir))
 
 
+def run_price_changes_by_month(spark, data_dir):
+    return changes.price_changes_by_month(_history(spark, data_dir))
+
+
 def run_large_price_moves(spark, data_dir):
     return changes.large_price_moves(_history(spark, data_dir))
 
