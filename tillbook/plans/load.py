@@ -218,7 +218,7 @@ def new_ids(raw: RawTables) -> DataFrame:
 def load_city(raw_customers: DataFrame) -> DataFrame:
     """Distinct (zip, city, state) of customer rows carrying a valid zip;
     a zip written with two cities gives two rows."""
-    c = cleaned_customers(spread(raw_customers))
+    c = ided_customers(raw_customers)
     return (c.where(F.col("zip").isNotNull())
             .select("zip", F.col("_city").alias("city"), F.col("_state").alias("state"))
             .distinct())
@@ -279,9 +279,11 @@ def domain_violations(raw: RawTables) -> DataFrame:
                 .where(F.size("_rules") > 0)
                 .select(F.lit(table).alias("table_name"),
                         F.explode("_rules").alias("rule"), "raw_key"))
-    cust = cleaned_customers(spread(raw.customers))
-    prod = cleaned_products(spread(raw.products))
-    order = cleaned_orders(spread(raw.orders))
+    # The same cleaned rows the loads build, so one plan that also loads
+    # (data_quality_summary) reads and shuffles each raw file once.
+    cust = ided_customers(raw.customers)
+    prod = ided_products(raw.products)
+    order = ided_orders(raw.orders)
     line = cleaned_orderlines(spread(raw.orderlines))
     return (explode("customer", cust, customer_rules(cust))
             .unionByName(explode("product", prod, product_rules(prod)))

@@ -8,6 +8,8 @@ export or keep state write to a new folder under the session's shared
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -215,11 +217,15 @@ def run_export_all_documents(spark, data_dir):
     """Writes the four exports from one published snapshot and counts lines."""
     t = _tables(spark, data_dir)
     root = new_folder(spark, "documents")
-    counts = []
-    for name, build, _, _ in documents.EXPORTS:
+
+    def export(item):
+        name, build, _, _ = item
         path = f"{root}/{name}"
         write_documents(build(t), "document", path)
-        counts.append((name, spark.read.text(path).count()))
+        return name, spark.read.text(path).count()
+    # The four exports are independent Spark jobs and run concurrently.
+    with ThreadPoolExecutor(max_workers=len(documents.EXPORTS)) as pool:
+        counts = list(pool.map(export, documents.EXPORTS))
     return spark.createDataFrame(counts, "export string, documents bigint")
 
 

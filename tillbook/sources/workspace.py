@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir`` of the session.
 
-    On a cluster this must name storage every executor reaches. Only when it
-    is unset (a local session) is a fresh local folder created and set.
+    On a cluster this must name storage every executor reaches, and a
+    cluster session without it is refused. Only a local session without it
+    gets a fresh local folder, which is then set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to storage shared by all executors")
         root = tempfile.mkdtemp(prefix="tillbook-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
