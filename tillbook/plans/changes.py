@@ -79,7 +79,9 @@ def price_history(product: DataFrame, updates: DataFrame, start_id: int = 0,
                      & (F.col("oldPrice") != F.col("newPrice")))
               .select("seq", "oldPrice", "newPrice", "ts", "product_id"))
     numbered = number_by_order(logged, "seq", "id", start_id, width)
-    return numbered.select("id", "oldPrice", "newPrice", "ts", "product_id")
+    # The log's time is never NULL: a change without one is stamped now.
+    return numbered.select("id", "oldPrice", "newPrice",
+                           F.coalesce(F.col("ts"), F.current_timestamp()).alias("ts"), "product_id")
 
 
 def touched_products(kept: DataFrame) -> DataFrame:

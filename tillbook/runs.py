@@ -8,6 +8,7 @@ export or keep state write to a new folder under the session's shared
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ def _raw(spark, data_dir):
 
 
 _PUBLISHED = {}
+_PUBLISHING = threading.Lock()
 
 
 def published_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
@@ -42,11 +44,12 @@ def published_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
     """
     paths = [rawsrc.table_path(data_dir, name) for name in schemas.RAW_COLUMNS]
     key = (spark.sparkContext.applicationId, data_dir, rawsrc.input_signature(spark, paths))
-    store = _PUBLISHED.get(key)
-    if store is None:
-        store = SnapshotStore(spark, new_folder(spark, "published"))
-        load.publish(spark, _raw(spark, data_dir), store, version=0)
-        _PUBLISHED[key] = store
+    with _PUBLISHING:
+        store = _PUBLISHED.get(key)
+        if store is None:
+            store = SnapshotStore(spark, new_folder(spark, "published"))
+            load.publish(spark, _raw(spark, data_dir), store, version=0)
+            _PUBLISHED[key] = store
     return store
 
 
