@@ -31,7 +31,7 @@ from tillbook.operators.checks import failed_rules
 from tillbook.operators.numbering import number_in_scan_order
 from tillbook.sources.csv import read_staging
 from tillbook.sources.raw import RawTables
-from tillbook.sources.snapshots import SnapshotStore
+from tillbook.sources.snapshots import SnapshotStore, conform
 
 QUARANTINE_SCHEMA = "table_name string, key_text string, rule string, rows bigint"
 
@@ -225,7 +225,7 @@ def load_city(raw_customers: DataFrame) -> DataFrame:
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(df, schema)
 
 
 def ided_customers(raw_customers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillbook.plans import approximate, buyers, changes, customers, documents, f
 from tillbook.plans import quality, recommend, sales
 from tillbook.sources import raw as rawsrc
 from tillbook.sources.documents import read_documents, write_documents
-from tillbook.sources.snapshots import SnapshotStore
+from tillbook.sources.snapshots import SnapshotStore, conform
 from tillbook.sources.workspace import new_folder
 from tillbook.streaming import feeds
 
@@ -289,7 +289,7 @@ def run_price_history(spark, data_dir):
     store = _new_store(spark, "history")
     last_id = t.price_history.agg(F.max("id")).first()[0] or 0
     log = changes.price_history(t.product, rawsrc.read_price_updates(spark, data_dir), last_id)
-    store.write(t.price_history.unionByName(log), "price_history", 0)
+    store.write(t.price_history.unionByName(conform(log, schemas.PRICE_HISTORY)), "price_history", 0)
     store.commit(0, {"kind": "price_history"})
     return store.read("price_history", 0, schemas.PRICE_HISTORY)
 

@@ -81,6 +81,12 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df``'s columns in the order and types of a table's schema, ready to
+    be appended to it (an ``INSERT ... SELECT`` by column list)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def lookup(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows of a stored table whose ``key`` is among the distinct values of
     ``keys``' single column, each stored row once.
