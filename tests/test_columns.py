@@ -4,7 +4,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillbook.functions import (address_line_1, address_line_2, buyer_label, clean, full_name,
                                 to_date_any, to_id, to_int, to_money, to_zip)

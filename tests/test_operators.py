@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from tillbook.functions import ordered_distinct_concat
 from tillbook.operators.graph import connected_components

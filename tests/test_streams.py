@@ -17,14 +17,12 @@ from tillbook.streaming import feeds
 
 
 def _split(source, folder, cuts):
-    """Writes the feed as one file per slice of rows (in seq order); the
-    first slice is delivered again at the end."""
+    """Slices of the feed in seq order, one file each; the first slice is
+    delivered again at the end."""
     table = pq.read_table(source).sort_by("seq")
     os.makedirs(folder, exist_ok=True)
     bounds = [0] + [int(table.num_rows * c) for c in cuts] + [table.num_rows]
-    files = []
-    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-        files.append(table.slice(a, b - a))
+    files = [table.slice(a, b - a) for a, b in zip(bounds, bounds[1:])]
     files.append(files[0])
     return files
 

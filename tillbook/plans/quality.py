@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions import clean, strip_cr, to_date_any
+from tillbook.functions import strip_cr, to_date_any
 from tillbook.operators.changes import dedupe_feed
 from tillbook.operators.checks import duplicate_keys, orphans
 from tillbook.operators.numbering import max_before
