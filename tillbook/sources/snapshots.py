@@ -50,21 +50,38 @@ class SnapshotStore:
         (self.spark.createDataFrame(row, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").json(f"{self.root}/_commits/v={version}"))
 
+    def versions(self) -> list:
+        """Committed versions, oldest first: folders under ``_commits`` whose
+        write finished (Spark's ``_SUCCESS`` marker is present). Only names
+        are listed, so this stays cheap however many versions exist."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return []
+        found = []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v=") and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def meta(self, version: int) -> dict:
+        """The record written with ``commit(version, meta)``."""
+        row = (self.spark.read.schema(_COMMIT_SCHEMA)
+               .json(f"{self.root}/_commits/v={version}").select("meta").first())
+        return json.loads(row.meta) if row is not None else {}
+
     def commits(self) -> list:
         """All commit records as ``(version, meta)``, oldest first."""
-        try:
-            rows = (self.spark.read.schema(_COMMIT_SCHEMA)
-                    .json(f"{self.root}/_commits").select("version", "meta").collect())
-        except Exception as exc:  # no commit written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return sorted((r.version, json.loads(r.meta)) for r in rows)
+        return [(v, self.meta(v)) for v in self.versions()]
 
     def latest(self, before: int = None):
         """Newest committed ``(version, meta)``, optionally below ``before``."""
-        found = [c for c in self.commits() if before is None or c[0] < before]
-        return found[-1] if found else (None, None)
+        found = [v for v in self.versions() if before is None or v < before]
+        return (found[-1], self.meta(found[-1])) if found else (None, None)
 
     def read(self, table: str, version: int, schema=None) -> DataFrame:
         reader = self.spark.read
