@@ -104,3 +104,11 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "n long, k string")
     got = {r.n: (r.component, r.size) for r in connected_components(df, "n", "k").collect()}
     assert got == want
+
+
+def test_connected_components_long_chain(spark):
+    # A chain of 200 records, each linked to the next through its own key.
+    edges = [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(199)]
+    df = spark.createDataFrame(edges, "n long, k string")
+    got = {r.n: (r.component, r.size) for r in connected_components(df, "n", "k", max_rounds=30).collect()}
+    assert got == {i: (0, 200) for i in range(200)}

@@ -6,8 +6,11 @@ bipartite, record -- key value, and labels are propagated by alternating two
 aggregations: each key value takes the smallest label of its records, then
 each record the smallest label of its key values. After as many rounds as
 the longest chain of links, every record carries the smallest record id of
-its component. Labels are checkpointed every round so lineage stays short
-and a lost executor repeats at most one round.
+its component. Each round also lets a record take the label of its label
+(pointer jumping); labels are always ids of records in the same component,
+so this is safe and makes long chains settle in a number of rounds that
+grows with the logarithm of their length. Labels are checkpointed every
+round so lineage stays short and a lost executor repeats at most one round.
 """
 
 from pyspark.sql import DataFrame
@@ -23,8 +26,11 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
     for _ in range(max_rounds):
         key_label = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
         proposed = (e.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("pl")))
-        new = (labels.join(proposed, "n", "left")
-               .select("n", F.least("label", F.coalesce("pl", "label")).alias("label"))
+        stepped = (labels.join(proposed, "n", "left")
+                   .select("n", F.least("label", F.coalesce("pl", "label")).alias("label")))
+        hop = stepped.select(F.col("n").alias("label"), F.col("label").alias("hop"))
+        new = (stepped.join(hop, "label", "left")
+               .select("n", F.least("label", F.coalesce("hop", "label")).alias("label"))
                .checkpoint())
         moved = (new.join(labels.withColumnRenamed("label", "old"), "n")
                  .where(F.col("label") != F.col("old")).limit(1).count())
