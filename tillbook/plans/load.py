@@ -18,6 +18,7 @@ writes them, parents first, into a new snapshot that becomes visible only
 once complete.
 """
 
+import weakref
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -167,10 +168,20 @@ def orderline_rules(df: DataFrame) -> dict:
 
 # ---------------------------------------------------------------- ids
 
+_MAX_IDS = weakref.WeakKeyDictionary()
+
+
 def max_valid_id(raw: DataFrame, id_col: str) -> int:
-    """Largest valid id among a raw table's rows, 0 when there is none."""
-    top = raw.agg(F.max(to_id(clean(id_col)))).first()[0]
-    return int(top) if top is not None else 0
+    """Largest valid id among a raw table's rows, 0 when there is none.
+
+    Remembered per DataFrame object, so jobs that load one raw table several
+    times (the key and foreign-key checks) scan its id column once.
+    """
+    known = _MAX_IDS.setdefault(raw, {})
+    if id_col not in known:
+        top = raw.agg(F.max(to_id(clean(id_col)))).first()[0]
+        known[id_col] = int(top) if top is not None else 0
+    return known[id_col]
 
 
 def with_raw_ids(raw: DataFrame, id_col: str) -> DataFrame:
