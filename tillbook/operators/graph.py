@@ -16,11 +16,14 @@ round so lineage stays short and a lost executor repeats at most one round.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.workspace import shared_root
+
 
 def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 200) -> DataFrame:
     """``edges`` holds ``(node, key)`` pairs (node a bigint id). Returns
     ``(node, component, size)`` for every node, ``component`` being the
     smallest node id of its component."""
+    shared_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_rounds):
