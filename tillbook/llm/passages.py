@@ -6,15 +6,13 @@ earlier in the same document) is a repeat; repeated windows that touch or
 overlap merge into maximal intervals, which are cut out.
 
 Documents are dealt into ranges of their id. A range sends each distinct hash
-once, to one of many buckets, and a bucket answers with one bit per hash it
+once, to one of many buckets, and a bucket answers with one byte per hash it
 was sent, so a passage that a third of the corpus shares costs one entry per
-range. No positions travel: a range hashes its texts again to place the bits.
+range. No positions travel: a range hashes its texts again to place the answers.
 Windows are compared by 64-bit hashes: among n windows about n**2 / 2**65
 pairs are taken for equal by mistake, fewer than one below six billion windows.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,40 +21,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tillbook.llm import ranges
+from tillbook.llm.buckets import QUESTION, answers, asked, bucket_count, by_bucket, questions, received
 from tillbook.llm.words import find_words, span_hashes, window_starts
 
-BUCKET_BYTES = 32 << 20
-
-
 def _in_order(table: pa.Table, id_column: str, text: str) -> pa.Table:
     """Rows by id, those without an id last; equal ids by text."""
     return table.take(pc.sort_indices(table, [(id_column, "ascending"), (text, "ascending")]))
 
 
 def _windows(table, text, window, buckets):
-    """Words, window starts, and where each distinct window hash first occurs, by bucket."""
+    """Words, window starts, and where each distinct window first occurs, by bucket."""
     words = find_words(table[text])
     starts = window_starts(words.bounds, window)
     hashes = span_hashes(words.hashes(), starts, starts + window)
     _, first = np.unique(hashes, return_index=True)
-    bucket = ((hashes[first] >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-    order = np.lexsort((first, bucket))
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    order, cuts = by_bucket(hashes[first], buckets)
     return words, starts, hashes, first[order], cuts
 
 
-def _repeats_elsewhere(table: pa.Table) -> pa.Table:
-    """For each range's hashes in one bucket: a bit where a lower range has the hash."""
-    table = table.take(pc.sort_indices(table, [("part", "ascending")]))
-    lists = table["hashes"].combine_chunks()
-    hashes, sizes = lists.flatten().to_numpy(zero_copy_only=False), pc.list_value_length(lists).to_numpy()
+def _starts_lower(table: pa.Table) -> pa.Table:
+    """For each window hash asked about: 1 if a lower range has it too."""
+    table, hashes, ends = asked(table)
     _, first = np.unique(hashes, return_index=True)
-    repeated = np.ones(len(hashes), bool)
-    repeated[first] = False
-    ends = np.cumsum(sizes)
-    bits = [np.packbits(repeated[e - n:e]).tobytes() for e, n in zip(ends, sizes)]
-    return pa.table({"part": table["part"], "bucket": table["bucket"],
-                     "repeated": pa.array(bits, pa.binary())})
+    repeated = np.ones(len(hashes), np.int8)
+    repeated[first] = 0
+    return answers(table, repeated, ends)
 
 
 def _cut(words, covered):
@@ -99,23 +88,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     added = ["n_words", "n_removed", "removed"]
     docs = docs.drop(*added)
     size = ranges.text_size(docs, text)
-    part, bucket = "_part", "_bucket"
+    part = "_part"
     dealt, _ = ranges.with_part(docs, id_column, size, name=part)
-    # At least four bytes of text make a word, and a hash takes eight bytes.
-    buckets = max(math.ceil(2 * size / BUCKET_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = bucket_count(docs, size)
 
     def send(table: pa.Table) -> pa.Table:
         number = table[part][0].as_py()
         _, _, hashes, first, cuts = _windows(_in_order(table, id_column, text), text, window, buckets)
-        full = np.flatnonzero(np.diff(cuts))
-        offsets = np.append(cuts[full], cuts[-1])
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[first].view(np.int64)))
-        return pa.table({"bucket": pa.array(full, pa.int32()),
-                         "part": pa.array(np.full(len(full), number), pa.int32()), "hashes": lists})
+        return questions(number, hashes[first], cuts)
 
-    sent = dealt.groupBy(part).applyInArrow(send, "bucket int, part int, hashes array<bigint>")
-    answers = (sent.groupBy("bucket").applyInArrow(_repeats_elsewhere, "part int, bucket int, repeated binary")
-               .withColumnsRenamed({"part": part, "bucket": bucket}))
+    bits = (dealt.groupBy(part).applyInArrow(send, QUESTION)
+            .groupBy("bucket").applyInArrow(_starts_lower, "part int, bucket int, answer binary"))
 
     fields = list(docs.columns)
     schema = docs.select(*fields).schema
@@ -125,9 +108,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
         words, starts, hashes, first, cuts = _windows(table, text, window, buckets)
         repeated = np.ones(len(hashes), bool)
         repeated[first] = False
-        for number, flags in zip(bits[bucket].to_pylist(), bits["repeated"].to_pylist()):
-            own = first[cuts[number]:cuts[number + 1]]
-            repeated[own] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(own)).astype(bool)
+        repeated[first] = received(bits, cuts, np.int8)
         n = int(words.bounds[-1])
         change = np.zeros(n + 1, np.int32)
         change[starts[repeated]] += 1
@@ -142,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
 
     result = StructType(list(schema.fields)).add("n_words", LongType()).add("n_removed", LongType()).add(
         "removed", ArrayType(StructType().add("start", IntegerType()).add("end", IntegerType())))
-    return dealt.groupBy(part).cogroup(answers.groupBy(part)).applyInArrow(cut, result)
+    return dealt.groupBy(part).cogroup(bits.groupBy("part")).applyInArrow(cut, result)
 
 
 def passage_digests(docs: DataFrame) -> DataFrame:
