@@ -84,7 +84,13 @@ def _sharing(table: pa.Table) -> pa.Table:
     return answers(table, steps, ends)
 
 
-_SETS = ("n_shingles bigint, set_id bigint, n_own bigint, weight double, shared array<bigint>, spread array<int>")
+_SETS = ("id bigint, row_key bigint, n_shingles bigint, set_id bigint, n_own bigint, weight double, "
+         "shared array<bigint>, spread array<int>")
+
+
+def row_key(id_column: str, text: str):
+    """A 64-bit key of a row; rows of equal id and text share it."""
+    return F.xxhash64(F.col(id_column).cast("long"), F.col(text).cast("string"))
 
 
 def shingle_sets(docs: DataFrame, id_column: str, text: str, size: int = SHINGLE_WORDS,
@@ -95,7 +101,8 @@ def shingle_sets(docs: DataFrame, id_column: str, text: str, size: int = SHINGLE
     rare to frequent, the shingles it shares with other sets (``shared``), the
     number it shares with none, and how its shared shingles spread over ranges
     of hashes. Sets with too few shared shingles for a link list nothing."""
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
+                       row_key(id_column, text).alias("row_key"))
     volume = ranges.text_size(docs, "text")
     dealt, _ = ranges.with_part(docs, "id", volume)
     buckets = bucket_count(docs, volume)
@@ -125,11 +132,11 @@ def shingle_sets(docs: DataFrame, id_column: str, text: str, size: int = SHINGLE
                 weight[d] = rank.mean()
                 shared[d] = kept[np.argsort(rank, kind="stable")].view(np.int64)
                 spread[d] = np.bincount((kept % np.uint64(_RANGES)).astype(np.int64), minlength=_RANGES)
-        return pa.table({"id": table["id"], "n_shingles": n, "set_id": pa.array(ids, mask=n == 0), "n_own": n_own,
+        return pa.table({"id": table["id"], "row_key": table["row_key"], "n_shingles": n, "set_id": pa.array(ids, mask=n == 0), "n_own": n_own,
                          "weight": weight, "shared": pa.array(shared, pa.list_(pa.int64())),
                          "spread": pa.array(spread, pa.list_(pa.int32()))})
 
-    return dealt.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(receive, f"id bigint, {_SETS}")
+    return dealt.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(receive, _SETS)
 
 
 def _may_link(a: str, b: str, percent: int):
@@ -190,22 +197,32 @@ def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
                      size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """Per row of ``docs``: its id, ``n_shingles`` and ``component_id``.
+    """Per row of ``docs``: its id, ``n_shingles``, ``component_id``, ``kept`` and ``row_key``.
 
-    The component is the smallest id reachable by links. A text with fewer
-    words than a shingle is one shingle; a null text or one without words has
-    none, links with nothing and is its own component. Equal rows give equal
-    rows; a row without an id never names a component that has one."""
+    The component is the smallest id reachable by links, and ``kept`` marks the
+    row that stands for it. A text with fewer words than a shingle is one
+    shingle; a null text or one without words has none, links with nothing and
+    is its own component. Equal rows give equal rows; a row without an id never
+    names a component that has one."""
     rows = written(shingle_sets(docs, id_column, text, size, percent), "shingle-sets")
     sets = rows.where(F.col("shared").isNotNull()).dropDuplicates(["set_id"])
     links = written(set_links(sets, percent), "set-links")
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(links.select("b", "b"))
     groups = connected_components(ends, "node", "key").select(F.col("node").alias("set_id"), "component")
-    smallest = (rows.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"))
+    least = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))
+    smallest = (rows.where("set_id is not null").groupBy("set_id").agg(least.alias("least"))
                 .join(groups, "set_id", "left")
                 .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
-    of_group = smallest.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = smallest.join(of_group, "component").select("set_id", "component_id")
-    return (rows.select("id", "n_shingles", "set_id").join(named, "set_id", "left")
+    of_group = smallest.groupBy("component").agg(F.min("least").alias("first"))
+    named = smallest.join(of_group, "component").select("set_id", "first")
+    return (rows.select("id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
-                    F.coalesce("component_id", "id").alias("component_id")))
+                    F.coalesce("first.id", "id").alias("component_id"),
+                    F.coalesce(F.col("first.row_key") == F.col("row_key"), F.lit(True)).alias("kept"), "row_key"))
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near copies, the one with the smallest id; one of equal rows."""
+    gone = near_copy_groups(docs, id_column, text).where("not kept").select(F.col("row_key").alias("_row"))
+    return (docs.withColumn("_row", row_key(id_column, text)).join(gone, "_row", "left_anti")
+            .dropDuplicates(["_row"]).drop("_row"))
