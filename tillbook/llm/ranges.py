@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 def range_number(column: Column, bounds: list[int]) -> Column:
