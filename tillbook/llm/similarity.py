@@ -7,14 +7,14 @@ quarter (the prefix), so documents meet only in those. Length, positional and
 suffix filters discard pairs before their sets are compared, once per pair.
 
 A group of thousands of near copies would meet in all its pairs. Documents are
-therefore first compared with one hub per shingle, the document whose shingles
+therefore first compared with a few hubs per shingle, documents whose shingles
 are most shared; only documents that this leaves apart are paired in full. No
 link between groups is lost, and links within a group need no proof.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import ranges
@@ -25,7 +25,8 @@ from tillbook.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-_RANGES = 16  # of shingles, for the suffix filter
+_RANGES = 256  # of shingles, for the suffix filter
+_HUBS = (1, 32)  # per shingle, before documents meet in pairs
 _TOKEN = np.uint64((1 << 48) - 1)
 
 
@@ -85,7 +86,7 @@ def _sharing(table: pa.Table) -> pa.Table:
 
 
 _SETS = ("id bigint, row_key bigint, n_shingles bigint, set_id bigint, n_own bigint, weight double, "
-         "shared array<bigint>, spread array<int>")
+         "shared array<bigint>, spread array<bigint>")
 
 
 def row_key(id_column: str, text: str):
@@ -99,8 +100,8 @@ def shingle_sets(docs: DataFrame, id_column: str, text: str, size: int = SHINGLE
 
     One document of each set and range that can have a link also lists, from
     rare to frequent, the shingles it shares with other sets (``shared``), the
-    number it shares with none, and how its shared shingles spread over ranges
-    of hashes. Sets with too few shared shingles for a link list nothing."""
+    number it shares with none, and a bit per range of hashes that holds an odd
+    number of its shared shingles. Sets with too few shared shingles for a link list nothing."""
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"),
                        row_key(id_column, text).alias("row_key"))
     volume = ranges.text_size(docs, "text")
@@ -131,10 +132,11 @@ def shingle_sets(docs: DataFrame, id_column: str, text: str, size: int = SHINGLE
                 kept, rank = mine[common], rank[common]
                 weight[d] = rank.mean()
                 shared[d] = kept[np.argsort(rank, kind="stable")].view(np.int64)
-                spread[d] = np.bincount((kept % np.uint64(_RANGES)).astype(np.int64), minlength=_RANGES)
+                odd = np.bincount((kept % np.uint64(_RANGES)).astype(np.int64), minlength=_RANGES) & 1
+                spread[d] = np.packbits(odd.astype(np.uint8)).view(np.int64)
         return pa.table({"id": table["id"], "row_key": table["row_key"], "n_shingles": n, "set_id": pa.array(ids, mask=n == 0), "n_own": n_own,
                          "weight": weight, "shared": pa.array(shared, pa.list_(pa.int64())),
-                         "spread": pa.array(spread, pa.list_(pa.int32()))})
+                         "spread": pa.array(spread, pa.list_(pa.int64()))})
 
     return dealt.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(receive, _SETS)
 
@@ -145,8 +147,8 @@ def _may_link(a: str, b: str, percent: int):
     least = F.ceil(percent * (n + m) / (100 + percent))
     after = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
     before = F.least(F.col(f"{a}.place") - F.col(f"{a}.n_own"), F.col(f"{b}.place") - F.col(f"{b}.n_own"))
-    apart = F.aggregate(F.zip_with(f"{a}.spread", f"{b}.spread", lambda x, y: F.abs(x - y)), F.lit(0),
-                        lambda x, y: x + y)
+    # Sets differ by a shingle at least wherever one has an odd and the other an even number.
+    apart = sum(F.bit_count(F.col(f"{a}.spread")[i].bitwiseXOR(F.col(f"{b}.spread")[i])) for i in range(_RANGES // 64))
     return ((100 * F.least(n, m) >= percent * F.greatest(n, m)) & (after + before >= least)
             & (apart + F.col(f"{a}.n_own") + F.col(f"{b}.n_own") <= n + m - 2 * least))
 
@@ -171,28 +173,36 @@ def set_links(sets: DataFrame, percent: int = PERCENT) -> DataFrame:
                 F.posexplode(F.slice("shared", F.lit(1), n_prefix.cast("int"))).alias("place", "shingle"))
         .withColumn("place", F.col("place") + F.col("n_own")), "shingle-prefixes")
     meets = F.struct("weight", "set_id", "n", "n_own", "place", "spread")
-    hubs = prefix.groupBy("shingle").agg(F.max(meets).alias("hub"))
-    stars = (prefix.select("shingle", meets.alias("own")).join(hubs, "shingle")
-             .where((F.col("own.set_id") != F.col("hub.set_id")) & _may_link("own", "hub", percent))
-             .select(F.col("own.set_id").alias("a"), F.col("hub.set_id").alias("b"),
-                     F.col("hub.weight").alias("weight")).distinct())
-    near = written(_verified(stars.select("a", "b"), sets, percent), "hub-links")
-
-    # Every set takes the label of its best hub, and that hub's, which are linked to it.
-    weights = sets.select(F.col("set_id").alias("b"), "weight")
-    above = near.join(weights, "b").groupBy("a").agg(F.max(F.struct("weight", "b"))["b"].alias("label"))
-    up = above.select(F.col("a").alias("label"), F.col("label").alias("next"))
-    for _ in range(2):
-        above = above.join(up, "label", "left").select("a", F.coalesce("next", "label").alias("label"))
-    labelled = (prefix.join(above.withColumnRenamed("a", "set_id"), "set_id", "left")
-                .select("shingle", meets.alias("own"), F.coalesce("label", "set_id").alias("label")))
-    other = labelled.select("shingle", F.col("own").alias("other"), F.col("label").alias("other_label"))
-    rest = (labelled.join(other, "shingle")
-            .where((F.col("own.set_id") < F.col("other.set_id")) & (F.col("label") != F.col("other_label"))
-                   & _may_link("own", "other", percent))
-            .select(F.col("own.set_id").alias("a"), F.col("other.set_id").alias("b")).distinct()
-            .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    return near.unionByName(_verified(rest, sets, percent))
+    labels = prefix.select("set_id", F.col("set_id").alias("label")).distinct()
+    known = None
+    for hubs in _HUBS:
+        labelled = prefix.join(labels, "set_id").select("shingle", "label", meets.alias("own"))
+        first = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("own.weight"), "own.set_id"))
+        heads = (labelled.withColumn("rank", first).where(F.col("rank") <= hubs)
+                 .select("shingle", F.col("label").alias("hub_label"), F.col("own").alias("hub")))
+        found = written(_verified(_meeting(labelled, heads, "hub", percent), sets, percent), "hub-links")
+        known = found if known is None else known.unionByName(found)
+        # A set without company takes the label of its best hub, and what that hub's label has become.
+        best = (found.join(labels.withColumnsRenamed({"set_id": "b", "label": "up"}), "b")
+                .join(sets.select(F.col("set_id").alias("b"), "weight"), "b")
+                .groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("weight", "up"))["up"].alias("up")))
+        moved = labels.join(best, "set_id", "left").select(
+            "set_id", F.when(F.col("label") == F.col("set_id"), F.coalesce("up", "label")).otherwise(F.col("label")).alias("label"))
+        for _ in range(2):
+            above = moved.select(F.col("set_id").alias("label"), F.col("label").alias("up"))
+            moved = moved.join(above, "label").select("set_id", F.col("up").alias("label"))
+        labels = written(moved, "set-labels")
+    labelled = prefix.join(labels, "set_id").select("shingle", "label", meets.alias("own"))
+    others = labelled.select("shingle", F.col("label").alias("hub_label"), F.col("own").alias("hub"))
+    rest = _meeting(labelled, others, "hub", percent).where("a < b")
+    return known.unionByName(_verified(rest, sets, percent))
+
+
+def _meeting(own: DataFrame, others: DataFrame, other: str, percent: int) -> DataFrame:
+    """Pairs (a, b) that share a prefix shingle, have different labels and pass the filters, each once."""
+    return (own.join(others, "shingle")
+            .where((F.col("label") != F.col(f"{other}_label")) & _may_link("own", other, percent))
+            .select(F.col("own.set_id").alias("a"), F.col(f"{other}.set_id").alias("b")).distinct())
 
 
 def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
