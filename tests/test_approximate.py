@@ -1,5 +1,6 @@
 """Approximate and model-based reports against exact brute-force answers."""
 
+import datetime
 import math
 import os
 
@@ -122,15 +123,22 @@ def test_segments_cover_every_customer(tables):
     assert names <= {n for n, _ in customers.SEGMENTS} | {"no orders"}
 
 
-def test_forecast_is_smoothed_history(tables):
+def test_forecast_covers_every_product_with_complete_weeks(spark, tables):
     f = forecast.demand_forecast(tables).collect()
-    assert f and all(r.forecast_units >= 0 for r in f)
+    assert all(r.forecast_units >= 0 for r in f)
     assert {r.horizon for r in f} == {1, 2, 3, 4}
-    weekly = forecast.weekly_units(tables)
-    last = weekly.agg(F.max("week_start")).first()[0]
-    sold = {r.product_id for r in weekly.where(F.col("week_start") > F.date_sub(F.lit(last), 26 * 7))
-            .select("product_id").distinct().collect()}
-    assert {r.product_id for r in f} == sold
+    assert {r.product_id for r in f} == {r.id for r in tables.product.select("id").collect()}
+
+    # Made-up orders: two complete weeks with 4 and 10 units, and an unfinished one with 1.
+    days = {1: datetime.date(2024, 1, 1), 2: datetime.date(2024, 1, 14), 3: datetime.date(2024, 1, 15)}
+    order = spark.createDataFrame([(i, d) for i, d in days.items()], "id bigint, datePlaced date")
+    lines = spark.createDataFrame([(1, 7, 4), (2, 7, 10), (3, 7, 1)], "order_id bigint, product_id bigint, quantity int")
+    product = spark.createDataFrame([(7,), (8,)], "id bigint")
+    t = tables.__class__(tables.city, tables.customer, product, order, lines)
+    got = {(r.product_id, r.horizon): r for r in forecast.demand_forecast(t, horizon=1).collect()}
+    assert got[7, 1].forecast_units == pytest.approx((0.3 * 10 + 0.21 * 4) / 0.51)
+    assert got[7, 1].week_start == datetime.date(2024, 1, 15)
+    assert got[8, 1].forecast_units == 0
 
 
 def test_fuzzy_match_finds_planted_variants(spark, tables):

@@ -110,5 +110,25 @@ def test_connected_components_long_chain(spark):
     # A chain of 200 records, each linked to the next through its own key.
     edges = [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(199)]
     df = spark.createDataFrame(edges, "n long, k string")
-    got = {r.n: (r.component, r.size) for r in connected_components(df, "n", "k", max_rounds=30).collect()}
+    got = {r.n: (r.component, r.size) for r in connected_components(df, "n", "k").collect()}
     assert got == {i: (0, 200) for i in range(200)}
+
+
+def test_copies_that_differ_by_microseconds_are_not_identical(spark):
+    from tillbook.plans.quality import duplicate_deliveries
+    rows = spark.sql("""SELECT * FROM VALUES (1L, timestamp'2025-01-01 00:00:00.000100'), (1L, timestamp'2025-01-01 00:00:00.000400'),
+                        (2L, timestamp'2025-01-01 00:00:00'), (2L, timestamp'2025-01-01 00:00:00') AS t(seq, ts)""")
+    got = {r.seq: r.identical for r in duplicate_deliveries(rows, rows.where("false")).collect()}
+    assert got == {1: False, 2: True}
+
+
+def test_price_changes_are_counted_in_utc_months(spark):
+    from tillbook.plans.changes import price_changes_by_month
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        history = spark.sql("SELECT 1L AS id, 1L AS product_id, 1.00BD AS oldPrice, 2.00BD AS newPrice, "
+                            "timestamp'2025-02-01 00:30:00Z' AS ts")
+        assert str(price_changes_by_month(history).first().month) == "2025-02-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -117,3 +117,16 @@ def test_units_per_hour_stream(spark, folder, scratch):
                    for r in con.execute(oracle_queries()["units_per_hour_stream"]).fetchall())
     assert got == want
     assert feeds.appended(state, "hours", feeds.HOURS_SCHEMA).count() > 0
+
+
+def test_a_feed_of_several_part_files_is_read_whole(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001", "orderline_changes.parquet")
+    path = os.path.join(scratch, "orderline_changes.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(path)
+    for folder in (scratch, os.path.dirname(source)):
+        read = []
+        stream = stream_feed(spark, folder, "orderline_changes", schemas.ORDERLINE_CHANGES)
+        (stream.writeStream.trigger(availableNow=True)
+         .option("checkpointLocation", os.path.join(scratch, f"state-{len(folder)}"))
+         .foreachBatch(lambda batch, _: read.append(batch.count())).start().awaitTermination())
+        assert sum(read) == spark.read.parquet(source).count()

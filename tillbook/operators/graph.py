@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from tillbook.sources.workspace import shared_root
 
 
-def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, node: str, key: str) -> DataFrame:
     """``edges`` holds ``(node, key)`` pairs (node a bigint id). Returns
     ``(node, component, size)`` for every node, ``component`` being the
     smallest node id of its component."""
     shared_root(edges.sparkSession)
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_label = (e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl")))
         proposed = (e.join(key_label, "k").groupBy("n").agg(F.min("kl").alias("pl")))
         stepped = (labels.join(proposed, "n", "left")
@@ -40,8 +40,6 @@ def connected_components(edges: DataFrame, node: str, key: str, max_rounds: int
         labels = new
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
             .select(F.col("n").alias(node), F.col("label").alias("component"), "size"))

@@ -172,7 +172,8 @@ def price_changes_by_month(history: DataFrame) -> DataFrame:
     """Per product and calendar month (UTC) of the change: number of logged
     price changes, the first old price, the last new price and the net
     change, from the price history."""
-    month = F.trunc(F.to_date(F.col("ts")), "month")
+    day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int")
+    month = F.trunc(F.date_from_unix_date(day), "month")
     return (history.groupBy("product_id", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.min_by("oldPrice", "id").alias("first_price"),

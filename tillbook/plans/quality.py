@@ -105,7 +105,7 @@ def duplicate_deliveries(orderline_changes: DataFrame, price_updates: DataFrame)
         cols = [c for c in feed.columns]
         return (feed.groupBy("seq")
                 .agg(F.count(F.lit(1)).alias("copies"),
-                     F.count_distinct(F.to_json(F.struct(*cols))).alias("_variants"))
+                     F.count_distinct(F.struct(*cols)).alias("_variants"))
                 .where(F.col("copies") > 1)
                 .select(F.lit(name).alias("feed"), "seq", "copies",
                         (F.col("_variants") == 1).alias("identical")))

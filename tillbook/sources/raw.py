@@ -65,15 +65,24 @@ def input_signature(spark: SparkSession, paths) -> tuple:
     return tuple(sorted(out))
 
 
-def stream_feed(spark: SparkSession, folder: str, name: str, schema,
-                files_per_batch: int = 1) -> DataFrame:
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
+def stream_feed(spark: SparkSession, folder: str, name: str | None, schema) -> DataFrame:
     """A change feed read as a stream of micro-batches.
 
     ``folder`` holds the feed's Parquet files; when ``name`` is given only the
-    file ``<name>.parquet`` in it is read, otherwise every Parquet file.
+    table ``<name>.parquet`` in it is read, a single file or a folder of part
+    files, otherwise every Parquet file. The files present together form one
+    batch: part files of one table are in no order, and changes older than
+    those already applied would be ignored.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch))
-    if name:
+    reader = spark.readStream.schema(schema)
+    if name and _is_folder(spark, table_path(folder, name)):
+        return reader.parquet(table_path(folder, name))
+    if name:  # a stream reads folders only
         reader = reader.option("pathGlobFilter", f"{name}.parquet")
     return reader.parquet(folder)
