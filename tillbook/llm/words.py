@@ -114,7 +114,7 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(np.arange(bounds[-1]) + size <= last)
 
 
-def bounded(batches, column: str, most_bytes: int = 16 << 20):
+def bounded(batches, column: str, most_bytes: int = 4 << 20):
     """Record batches cut and joined into tables of about ``most_bytes`` of text."""
     held, size = [], 0
     for batch in batches:
