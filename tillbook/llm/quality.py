@@ -22,6 +22,7 @@ CONTEXTS = 2048
 DIMENSIONS = 256
 TRAINING_ROWS = 12_000
 _KINDS = 4
+_AT_ONCE = 512  # documents counted together
 
 
 def _index_vectors() -> np.ndarray:
@@ -60,8 +61,8 @@ def document_vectors(texts, index: np.ndarray) -> np.ndarray:
     words = find_words(texts)
     contexts, n = _contexts(words), words.counts()
     out = np.zeros((len(n), DIMENSIONS + 1), np.float32)
-    for low in range(0, len(n), 2048):
-        some = n[low:low + 2048]
+    for low in range(0, len(n), _AT_ONCE):
+        some = n[low:low + _AT_ONCE]
         rows = contexts[words.bounds[low]:words.bounds[low + len(some)]]
         cells = np.repeat(np.arange(len(some)) * CONTEXTS, some)[:, None] + rows
         counts = np.bincount(cells.ravel(), minlength=len(some) * CONTEXTS).reshape(len(some), CONTEXTS)

@@ -115,7 +115,10 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def bounded(batches, column: str, most_bytes: int = 4 << 20):
-    """Record batches cut and joined into tables of about ``most_bytes`` of text."""
+    """Record batches cut and joined into tables of about ``most_bytes`` of text.
+
+    Memory that Arrow keeps for later use goes back to the system at the end, as
+    idle Python workers would hold on to it."""
     held, size = [], 0
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
@@ -132,3 +135,5 @@ def bounded(batches, column: str, most_bytes: int = 4 << 20):
                 held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
+    held = None
+    pa.default_memory_pool().release_unused()
