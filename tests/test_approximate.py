@@ -153,3 +153,18 @@ def test_fuzzy_match_finds_planted_variants(spark, tables):
     got = {(r.customer_id, r.match_id) for r in customers.fuzzy_customer_match(t).collect()}
     assert (9_000_002, 9_000_001) in got
     assert not any(9_000_003 in pair for pair in got)
+
+
+def test_fuzzy_match_keeps_a_household_apart(spark, tables):
+    # Made-up customers for the test: a couple, one of them twice, and a father and son of one name.
+    day = datetime.date
+    home = ("home@example.com", "4 Elm St", None, None)
+    people = [(1, "Ines", "Moreau", *home, day(1980, 1, 2)), (2, "Paul", "Moreau", *home, day(1978, 5, 6)),
+              (3, "paul", "Moreau", *home, day(1978, 5, 6)), (4, "Paul", "Moreau", *home, day(2004, 7, 8)),
+              (5, "Paul", "Moreau", *home, day(2004, 7, 8))]
+    rows = [dict(zip(("id", "firstName", "lastName", "email", "address1", "address2", "phone", "birthdate"), p), zip=11111)
+            for p in people]
+    names = tables.customer.columns
+    customer = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], tables.customer.schema)
+    t = tables.__class__(tables.city, customer, tables.product, tables.order, tables.orderline)
+    assert {(r.customer_id, r.match_id) for r in customers.fuzzy_customer_match(t).collect()} == {(3, 2), (5, 4)}

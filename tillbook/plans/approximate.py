@@ -1,5 +1,5 @@
 """Approximate reports for very large order histories: distinct counts from
-HyperLogLog++ sketches, quantiles from Greenwald-Khanna summaries, heavy
+HyperLogLog sketches, quantiles from Greenwald-Khanna summaries, heavy
 hitters from Misra-Gries summaries and a hash-seeded Bernoulli sample."""
 
 from pyspark.sql import DataFrame
@@ -11,23 +11,24 @@ from tillbook.plans.load import Tables
 from tillbook.plans.sales import orders_by_state
 
 
-def approx_distinct_buyers(t: Tables, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers(t: Tables, lg_k: int = 14) -> DataFrame:
     """Estimated distinct buyers per product with at least one buyer.
 
-    Each task keeps a fixed-size sketch per product, merged after the
-    shuffle, so the cost does not grow with the number of purchases.
+    Each task keeps a sketch per product, merged after the shuffle. A sketch
+    grows with its buyers up to ``2 ** lg_k`` registers, so rare products cost
+    little; its relative standard error is about ``1.04 / 2 ** (lg_k / 2)``.
     """
     o = t.order.select(F.col("id").alias("order_id"), "customer_id")
     return (t.orderline.join(o, "order_id").where(F.col("customer_id").isNotNull())
             .groupBy("product_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("buyers_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k)).alias("buyers_estimate")))
 
 
-def approx_monthly_active_customers(t: Tables, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_active_customers(t: Tables, lg_k: int = 16) -> DataFrame:
     """Estimated distinct customers ordering in each month."""
     return (t.order.where(F.col("datePlaced").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy(F.trunc("datePlaced", "month").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
                  .alias("customers_estimate")))
 
 

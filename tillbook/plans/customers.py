@@ -46,15 +46,17 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
     """Customer records that are likely the same person.
 
     Records are linked when they agree on a normalized signature that is
-    blind to case, spacing and common typos: the email without case, spaces
-    or dots in its local part; the sound (Soundex) of first and last name
-    with the birthdate; or the zip with the sound of the last name and the
-    normalized street address. Linked records are grouped transitively, and
-    each member is then scored against its group's first record by edit
-    similarity of name, email and address (one comparison per member, never
-    all pairs). Returns members other than the first with ``score`` at least
-    ``min_score``: ``customer_id, match_id, name_similarity,
-    email_similarity, address_similarity, score``.
+    blind to case, spacing and common typos: the sound (Soundex) of the first
+    name together with the email without case, spaces or dots in its local
+    part; with the sound of the last name and the birthdate; or with the sound
+    of the last name, the zip and the normalized street address. So members of
+    one household with different first names are kept apart. Linked records
+    are grouped transitively, and each member is then scored by edit
+    similarity of name, email and address against the first record of its
+    group whose birthdate does not contradict its own (one comparison per
+    member, never all pairs). Returns members other than the first with
+    ``score`` at least ``min_score``: ``customer_id, match_id,
+    name_similarity, email_similarity, address_similarity, score``.
     """
     c = t.customer.select(
         "id", "firstName", "lastName", "email", "address1", "zip", "birthdate",
@@ -64,15 +66,17 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
         _norm_address().alias("_addr"))
     local = F.regexp_replace(F.substring_index("_email", "@", 1), r"[.\s]", "")
     domain = F.substring_index("_email", "@", -1)
+    first = F.coalesce(F.soundex(F.trim("firstName")), F.lit(""))
     sigs = [
-        F.when(F.col("_email").contains("@"), F.concat(F.lit("e:"), local, F.lit("@"), domain)),
+        F.when(F.col("_email").contains("@"),
+               F.concat(F.lit("e:"), first, F.lit("|"), local, F.lit("@"), domain)),
         F.when(F.col("birthdate").isNotNull() & F.col("firstName").isNotNull()
                & F.col("lastName").isNotNull(),
-               F.concat(F.lit("n:"), F.soundex("firstName"), F.lit("|"), F.soundex("lastName"),
+               F.concat(F.lit("n:"), first, F.lit("|"), F.soundex("lastName"),
                         F.lit("|"), F.col("birthdate").cast("string"))),
         F.when(F.col("zip").isNotNull() & F.col("lastName").isNotNull()
                & F.col("_addr").isNotNull(),
-               F.concat(F.lit("a:"), F.col("zip").cast("string"), F.lit("|"),
+               F.concat(F.lit("a:"), first, F.lit("|"), F.col("zip").cast("string"), F.lit("|"),
                         F.soundex("lastName"), F.lit("|"), F.col("_addr"))),
     ]
     links = (c.select("id", F.explode(F.array(*sigs)).alias("link"))
@@ -81,11 +85,17 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
     comps = connected_components(links.join(shared.select("link"), "link", "left_semi"),
                                  "id", "link")
     members = comps.where(F.col("size") > 1).join(c, "id")
-    head = c.select(F.col("id").alias("component"), F.col("_name").alias("h_name"),
+    firsts = members.groupBy("component", "birthdate").agg(F.min("id").alias("first"))
+    dated = firsts.where(F.col("birthdate").isNotNull())
+    undated = firsts.where(F.col("birthdate").isNull()).select("component", F.col("first").alias("undated"))
+    members = (members.join(dated, ["component", "birthdate"], "left").join(undated, "component", "left")
+               .withColumn("match_id", F.when(F.col("birthdate").isNull(), F.col("component"))
+                           .otherwise(F.least("first", "undated"))))
+    head = c.select(F.col("id").alias("match_id"), F.col("_name").alias("h_name"),
                     F.col("_email").alias("h_email"), F.col("_addr").alias("h_addr"))
-    scored = (members.join(head, "component")
-              .where(F.col("id") != F.col("component"))
-              .select(F.col("id").alias("customer_id"), F.col("component").alias("match_id"),
+    scored = (members.join(head, "match_id")
+              .where(F.col("id") != F.col("match_id"))
+              .select(F.col("id").alias("customer_id"), "match_id",
                       _similarity(F.col("_name"), F.col("h_name")).alias("name_similarity"),
                       _similarity(F.col("_email"), F.col("h_email")).alias("email_similarity"),
                       _similarity(F.col("_addr"), F.col("h_addr")).alias("address_similarity")))
