@@ -127,7 +127,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     """Counts the trigrams of every text with a language.
 
     Confidence and the limits for acceptance are calibrated on at most
-    ``CALIBRATION_ROWS`` of them, those whose text hashes lowest."""
+    ``CALIBRATION_ROWS`` different ones, those that hash lowest."""
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
 
     def count(batches):
@@ -148,7 +148,10 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     groups = [(name, rows) for name, rows in counts.groupby("lang")]
     model = LanguageModel([name for name, _ in groups],
                           [kneser_ney(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)) for _, rows in groups])
-    sample = docs.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_ROWS).toPandas()
+    # Hashes alone find the sample, so that no more texts than it holds reach the driver.
+    key = F.xxhash64("text", "lang")
+    lowest = docs.select(key.alias("key")).distinct().orderBy("key").limit(CALIBRATION_ROWS).agg(F.max("key")).first()[0]
+    sample = docs.where(key <= lowest).dropDuplicates().toPandas().sort_values(["lang", "text"])
     entropies, lettered = model.entropies(pa.array(sample["text"], pa.string()))
     truth = np.array([model.languages.index(x) for x in sample["lang"]])[lettered]
     entropies = entropies[lettered]
