@@ -5,10 +5,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook import schemas
+from tillbook import runs, schemas
 from tillbook.sources.csv import read_staging
 from tillbook.sources.documents import write_documents
-from tillbook.sources.snapshots import SnapshotStore
+from tillbook.sources.snapshots import SnapshotStore, lookup
 
 
 def _write(folder, name, text):
@@ -25,6 +25,15 @@ def test_null_marker_empty_field_and_kept_carriage_return(spark, scratch):
     assert [tuple(r) for r in rows] == [("1", 'Lamp, "big"', None, "5\r"), ("2", "", "", " 7")]
 
 
+def test_quoted_null_marker_is_text(spark, scratch):
+    # Made-up product rows for the test.
+    text = ('ID,Name,Price,QOH\n"\\N","\\N",\\N,"\\N"\n\\N,"a,""\\N"",b","\\N ","\\N"\r\n'
+            '3,"say ""\\N""",\\N,\\N\n')
+    rows = read_staging(spark, _write(scratch, "p.csv", text), schemas.PRODUCT_COLUMNS).collect()
+    assert [tuple(r)[:3] for r in rows] == [("\\N", "\\N", None), (None, 'a,"\\N",b', "\\N "), ("3", 'say "\\N"', None)]
+    assert rows[0].QOH == "\\N" and rows[2].QOH is None
+
+
 def test_multi_line_fields(spark, scratch):
     # Made-up customer row whose street address spans two lines.
     text = ("ID,FN,LN,CT,ST,ZP,S1,S2,EM,BD\n"
@@ -53,3 +62,22 @@ def test_uncommitted_versions_are_invisible(spark, scratch):
     assert store.latest() == (0, {"note": "first"})
     os.makedirs(os.path.join(scratch, "store", "_commits", "v=7"))
     assert store.versions() == [0]
+
+
+def test_a_second_materialize_replaces_the_stored_buyers(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    first = runs.run_materialize_product_buyers(spark, folder)
+    second = runs.run_materialize_product_buyers(spark, folder)
+    assert sorted(first.collect()) == sorted(second.collect())
+    looked_up = runs.run_product_buyers_lookup(spark, folder)
+    assert set(looked_up.inputFiles()) - set(second.inputFiles()) == {
+        f for f in looked_up.inputFiles() if "orderline_changes" in f}
+
+
+def test_lookup_bounds_the_scan_by_the_keys(spark, scratch):
+    store = SnapshotStore(spark, os.path.join(scratch, "store"))
+    store.write(spark.range(1000), "t", 0, sort_by=["id"])
+    found = lookup(store.read("t", 0), "id", spark.createDataFrame([(7,), (7,), (9,), (2000,)], "k bigint"))
+    assert sorted(r.id for r in found.collect()) == [7, 9]
+    assert "GreaterThanOrEqual(id,7)" in found._jdf.queryExecution().executedPlan().toString()
+    assert lookup(store.read("t", 0), "id", spark.createDataFrame([], "k bigint")).count() == 0

@@ -147,33 +147,42 @@ def run_product_buyers(spark, data_dir):
     return buyers.register_view(buyers.product_buyers(_tables(spark, data_dir)))
 
 
-def _stored_buyers(spark, data_dir):
-    """Stores the buyers table as version 0 of a new store."""
-    t = _tables(spark, data_dir)
-    store = _new_store(spark, "buyers")
-    stored = buyers.materialize(store, buyers.product_buyers(t), 0)
-    return store, t, stored
+def _buyers_store(spark, data_dir) -> SnapshotStore:
+    """Where the stored buyers table lives, beside the tables it is built from."""
+    return SnapshotStore(spark, f"{published_store(spark, data_dir).root}/buyers")
 
 
 def run_materialize_product_buyers(spark, data_dir):
-    return _stored_buyers(spark, data_dir)[2]
+    """Stores the buyers table anew; from then on readers get this copy."""
+    store = _buyers_store(spark, data_dir)
+    version = max(store.versions(), default=-1) + 1
+    return buyers.materialize(store, buyers.product_buyers(_tables(spark, data_dir)), version)
+
+
+def _stored_buyers(spark, data_dir):
+    """The newest stored buyers table, stored first if it never was."""
+    store = _buyers_store(spark, data_dir)
+    versions = store.versions()
+    if not versions:
+        return run_materialize_product_buyers(spark, data_dir)
+    return store.read("product_buyers", versions[-1], schemas.PRODUCT_BUYERS)
 
 
 def run_product_buyers_lookup(spark, data_dir):
-    _, _, stored = _stored_buyers(spark, data_dir)
+    """Rows of the stored buyers table for the products the order-line feed names."""
     ids = rawsrc.read_orderline_changes(spark, data_dir).select("product_id")
-    return buyers.lookup_buyers(stored, ids)
+    return buyers.lookup_buyers(_stored_buyers(spark, data_dir), ids)
 
 
 def _buyers_refresh(spark, data_dir, op):
-    store, t, stored = _stored_buyers(spark, data_dir)
-    version, _ = store.latest()
     refreshed, lines = changes.buyers_refresh(
-        stored, t, rawsrc.read_orderline_changes(spark, data_dir), op)
-    store.write(lines, "orderline", version + 1)
-    store.write(refreshed, "product_buyers", version + 1, sort_by=["productID"])
-    store.commit(version + 1, {"kind": f"buyers_refresh:{op or 'all'}"})
-    return store.read("product_buyers", version + 1, schemas.PRODUCT_BUYERS)
+        _stored_buyers(spark, data_dir), _tables(spark, data_dir),
+        rawsrc.read_orderline_changes(spark, data_dir), op)
+    store = _new_store(spark, "buyers-refresh")
+    store.write(lines, "orderline", 0)
+    store.write(refreshed, "product_buyers", 0, sort_by=["productID"])
+    store.commit(0, {"kind": f"buyers_refresh:{op or 'all'}"})
+    return store.read("product_buyers", 0, schemas.PRODUCT_BUYERS)
 
 
 def run_buyers_refresh_batch(spark, data_dir):
@@ -283,15 +292,15 @@ def _history(spark, data_dir):
 
 
 def run_price_history(spark, data_dir):
-    """Logs price changes, appended after the published PriceHistory rows,
-    and writes the table as a new snapshot."""
+    """Logs price changes and appends them to PriceHistory: only the new rows
+    are written, in a folder of their own, and read with the published ones."""
     t = _tables(spark, data_dir)
     store = _new_store(spark, "history")
     last_id = t.price_history.agg(F.max("id")).first()[0] or 0
     log = changes.price_history(t.product, rawsrc.read_price_updates(spark, data_dir), last_id)
-    store.write(t.price_history.unionByName(conform(log, schemas.PRICE_HISTORY)), "price_history", 0)
+    store.write(conform(log, schemas.PRICE_HISTORY), "price_history", 0)
     store.commit(0, {"kind": "price_history"})
-    return store.read("price_history", 0, schemas.PRICE_HISTORY)
+    return t.price_history.unionByName(store.read("price_history", 0, schemas.PRICE_HISTORY))
 
 
 def run_price_as_of(spark, data_dir):
@@ -332,7 +341,7 @@ def run_orderline_upsert_stream(spark, data_dir):
 def run_buyers_refresh_stream(spark, data_dir):
     t = _tables(spark, data_dir)
     state = SnapshotStore(spark, new_folder(spark, "buyers-state"))
-    feeds.seed(state, {"orderline": t.orderline, "product_buyers": buyers.product_buyers(t)},
+    feeds.seed(state, {"orderline": t.orderline, "product_buyers": _stored_buyers(spark, data_dir)},
                sort_by={"product_buyers": ["productID"]})
     q = feeds.maintain_buyers(_stream(spark, data_dir, "orderline_changes",
                                       schemas.ORDERLINE_CHANGES),

@@ -108,9 +108,12 @@ def lookup(table: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """Rows of a stored table whose ``key`` is among the distinct values of
     ``keys``' single column, each stored row once.
 
-    A left-semi join never repeats a stored row; with the table laid out by
-    ``key`` (``SnapshotStore.write(sort_by=[key])``) the scan reads only the
-    files and row groups whose key range can match, using runtime filters.
+    A left-semi join never repeats a stored row. The smallest and largest key
+    are found first and bound the scan, so with the table laid out by ``key``
+    (``SnapshotStore.write(sort_by=[key])``) files and row groups outside that
+    range are skipped.
     """
     other = keys.select(F.col(keys.columns[0]).alias("_key")).distinct()
-    return table.join(other, table[key] == other["_key"], "left_semi")
+    low, high = other.agg(F.min("_key"), F.max("_key")).first()
+    near = table.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return near.join(other, near[key] == other["_key"], "left_semi")
