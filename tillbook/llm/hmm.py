@@ -126,9 +126,12 @@ def _segments(bounds: np.ndarray, size: int = SEGMENT) -> np.ndarray:
 
 
 def _first_model(docs: DataFrame) -> HiddenStates:
-    """States to start from, learned on the beginnings of ``START_SEGMENTS`` texts with the lowest hashes."""
-    rows = (docs.select(F.substring("text", 1, 8 * SEGMENT).alias("text"), F.xxhash64("text").alias("h"))
-            .orderBy("h").limit(START_SEGMENTS).toPandas())
+    """States to start from, learned on the beginnings of ``START_SEGMENTS`` different texts with the lowest hashes.
+
+    Hashes alone find them, so that no other text reaches the driver."""
+    hashed = docs.select(F.substring("text", 1, 8 * SEGMENT).alias("text"), F.xxhash64("text").alias("h"))
+    lowest = hashed.select("h").distinct().orderBy("h").limit(START_SEGMENTS).agg(F.max("h")).first()[0]
+    rows = hashed.where(F.col("h") <= F.lit(lowest)).dropDuplicates(["h"]).toPandas().sort_values("h")
     tokens, bounds = _tokens(pa.array(rows["text"], pa.string()))
     classes = (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
     # Spread the first states: each next one starts at the segment least like those before.
