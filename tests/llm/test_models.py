@@ -34,6 +34,10 @@ def test_tokens_match_sentencepiece_and_restore_texts(spark, odd_docs):
     assert pieces.parity_errors(model, texts) == []
     back = pieces.decode_documents(pieces.encode_documents(odd_docs, model), model)
     assert back.where(~F.col("text").eqNullSafe(F.col("decoded"))).count() == 0
+    checked = pieces.encode_documents(odd_docs, model, restored="same")
+    assert checked.where("same").count() == odd_docs.count()
+    lossy = odd_docs.sparkSession.createDataFrame([("a\u2581b",), ("a b",), (None,)], "text string")
+    assert [r.same for r in pieces.encode_documents(lossy, model, restored="same").collect()] == [False, True, True]
     assert pieces.encode_documents(odd_docs.where("false"), model).count() == 0
 
 

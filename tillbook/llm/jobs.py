@@ -74,10 +74,9 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece tokens of each document, and whether they give its text back."""
-    model = piece_model()
-    docs = pieces.encode_documents(table(spark, folder, "documents").select("doc_id", "text"), model)
-    return pieces.decode_documents(docs, model).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("text").eqNullSafe(F.col("decoded")).alias("restored"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pieces.encode_documents(docs, piece_model(), restored="restored").select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as protobuf
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
@@ -23,7 +23,7 @@ from tillbook.llm.words import bounded, span_hashes, text_bytes
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 RUN_WORDS = 500
 
 
@@ -170,15 +170,28 @@ def parity_errors(model: bytes, texts: list[str]) -> list[str]:
             if a != b or c != d]
 
 
-def encode_documents(docs: DataFrame, model: bytes, text: str = "text", name: str = "token_ids") -> DataFrame:
-    """Adds the token ids of ``text``; null stays null, an empty text has none."""
-    docs = docs.drop(name)
+def encode_documents(docs: DataFrame, model: bytes, text: str = "text", name: str = "token_ids",
+                     restored: str | None = None) -> DataFrame:
+    """Adds the token ids of ``text``; null stays null, an empty text has none.
+
+    With ``restored``, a column of that name says whether the ids decode to the
+    text again. Both happen in one Python worker, which needs half the memory of
+    decoding in a step of its own."""
+    docs = docs.drop(name, *([restored] if restored else []))
+    schema = StructType(list(docs.schema.fields)).add(name, ArrayType(IntegerType()))
+    if restored:
+        schema = schema.add(restored, BooleanType())
 
     def encode(batches):
         for table in bounded(batches, text, BATCH_BYTES):
-            yield from table.append_column(name, encode_texts(model, table[text])).to_batches()
-
-    return docs.mapInArrow(encode, StructType(list(docs.schema.fields)).add(name, ArrayType(IntegerType())))
+            ids = encode_texts(model, table[text])
+            out = table.append_column(name, ids)
+            if restored:
+                same = pc.equal(table[text].combine_chunks().cast(pa.string()), decode_ids(model, ids))
+                out = out.append_column(restored, pc.fill_null(same, True))
+            yield from out.to_batches()
+
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_documents(docs: DataFrame, model: bytes, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
