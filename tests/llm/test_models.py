@@ -86,6 +86,17 @@ def test_held_out_accuracy(spark, data_root):
     assert better[0] > better[1]
 
 
+def test_quality_tells_vocabularies_apart_that_are_written_alike(spark):
+    # Made-up words: both sets begin, end and measure the same, and only the middle differs.
+    rng = np.random.default_rng(3)
+    words = [[f"ka{a}{b}{c}om" for a in letters for b in letters for c in letters] for letters in ("bdfg", "lmnp")]
+    rows = [(i, " ".join(rng.choice(words[i % 2], 40)), i % 2) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    model = quality.train_quality_model(docs.where("doc_id < 400"), docs.where("doc_id < 400").drop("text"))
+    scored = quality.score_quality(docs.where("doc_id >= 400"), model)
+    assert scored.where((F.col("score") > 0.5) == (F.col("quality") == 1)).count() >= 190
+
+
 def test_models_take_odd_and_empty_tables(spark, odd_docs):
     empty = odd_docs.where("false")
     model = language.train_language_model(odd_docs)

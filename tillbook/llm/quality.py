@@ -1,14 +1,17 @@
 """Which documents are worth training on, learned from labelled ones.
 
-Words are placed in a vector space by random indexing: every context a word can
-occur in (its own beginning, ending and shape, whether the word before looks
-the same, and how that word ends) has a sparse random index vector, and a word's vector is the sum of
-those it occurs with. A document is the mean of its words' vectors. A network of
-two layers turns it into a probability, whose temperature is fitted on labelled
-documents that the network has not seen.
+Words get vectors by random indexing: every word has a sparse random index
+vector, and its own vector is the sum of the index vectors of the words near it
+in all training texts. A second, fixed vector describes how a word is written
+(its beginning, ending and shape, whether the word before looks the same, and
+how that word ends), which also covers words that training never had. A document
+is the mean of its words' vectors. A network of two layers turns it into a
+probability, whose temperature is fitted on labelled documents that the network
+has not seen.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +19,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from tillbook.llm.buckets import QUESTION, asked, bucket_count, by_bucket, questions
+from tillbook.llm.ranges import text_size
+from tillbook.llm.tables import written
 from tillbook.llm.words import bounded, find_words, mix
 
 CONTEXTS = 2048
 DIMENSIONS = 256
+MEANINGS = 64  # dimensions of the vectors learned from neighbours
+NEAR = 2  # words on each side that count as neighbours
+RANGE_BYTES = 16 << 20  # of text, whose different words are looked up once
 TRAINING_ROWS = 12_000
 _KINDS = 4
 _AT_ONCE = 512  # documents counted together
+_TOKENS = 1 << 16  # words whose vectors are added together
 
 
 def _index_vectors() -> np.ndarray:
@@ -56,9 +66,8 @@ def _contexts(words) -> np.ndarray:
     return np.stack([mix(x + np.uint64((k + 1) << 32)) % np.uint64(CONTEXTS) for k, x in enumerate(parts)], 1).astype(np.int64)
 
 
-def document_vectors(texts, index: np.ndarray) -> np.ndarray:
-    """The mean word vector of each text and the logarithm of its length; zeros without words."""
-    words = find_words(texts)
+def _form_vectors(words, index: np.ndarray) -> np.ndarray:
+    """How the words of each text are written, on average, and the logarithm of their number."""
     contexts, n = _contexts(words), words.counts()
     out = np.zeros((len(n), DIMENSIONS + 1), np.float32)
     for low in range(0, len(n), _AT_ONCE):
@@ -71,12 +80,128 @@ def document_vectors(texts, index: np.ndarray) -> np.ndarray:
     return out
 
 
+def neighbour_sums(texts) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different words, and the sum of their neighbours' index vectors.
+
+    An index vector has two entries of +1 or -1, drawn by the word's hash."""
+    found = find_words(texts)
+    words, place = np.unique(found.hashes(), return_inverse=True)
+    drawn = mix(words)
+    entries = [((drawn >> np.uint64(at) & np.uint64(MEANINGS - 1)).astype(np.int64),
+                (drawn >> np.uint64(at + 16) & np.uint64(1)).astype(np.int32) * 2 - 1) for at in (0, 32)]
+    doc = np.repeat(np.arange(len(found.bounds) - 1), found.counts())
+    sums = np.zeros(len(words) * MEANINGS, np.int32)
+    for away in range(1, NEAR + 1):
+        same = doc[away:] == doc[:-away]
+        left, right = place[:-away][same], place[away:][same]
+        for word, other in ((left, right), (right, left)):
+            for cell, sign in entries:
+                np.add.at(sums, word * MEANINGS + cell[other], sign[other])
+    return words, sums.reshape(-1, MEANINGS)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, rows: int, dtype) -> np.ndarray:
+    size = rows * MEANINGS * np.dtype(dtype).itemsize
+    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), dtype).reshape(rows, MEANINGS)
+
+
+def word_vectors(docs: DataFrame, text: str, buckets: int) -> DataFrame:
+    """A vector for every word of ``docs``, summed over all its occurrences.
+
+    One row per bucket of hashes: the rising hashes and their vectors, scaled to bytes."""
+    def add_up(batches):
+        for table in bounded(batches, text, RANGE_BYTES):
+            words, sums = neighbour_sums(table[text])
+            order, cuts = by_bucket(words, buckets)
+            asks = questions(0, words[order], cuts)
+            packed = [_packed(sums[order[cuts[b]:cuts[b + 1]]]) for b in asks["bucket"].to_pylist()]
+            yield from asks.append_column("sums", pa.array(packed, pa.binary())).to_batches()
+
+    def merge(table: pa.Table) -> pa.Table:
+        _, hashes, _ = asked(table.select(["bucket", "part", "hashes"]))
+        words = np.unique(hashes.view(np.uint64))
+        total = np.zeros((len(words), MEANINGS), np.int64)
+        for some, sums in zip(table["hashes"].combine_chunks(), table["sums"]):
+            some = some.values.to_numpy(zero_copy_only=False).view(np.uint64)
+            total[np.searchsorted(words, some)] += _unpacked(sums.as_py(), len(some), np.int32)
+        scaled = np.rint(total * (127 / np.maximum(np.abs(total).max(1, keepdims=True), 1))).astype(np.int8)
+        return pa.table({"bucket": table["bucket"][:1], "words": pa.array([words.tobytes()], pa.binary()),
+                         "vectors": pa.array([_packed(scaled)], pa.binary())})
+
+    return written(docs.select(text).mapInArrow(add_up, QUESTION + ", sums binary").groupBy("bucket")
+                   .applyInArrow(merge, "bucket int, words binary, vectors binary"), "word-vectors")
+
+
+def _answer(table: pa.Table, known: pa.Table) -> pa.Table:
+    """The vectors of the words that each range of documents asks for; zeros for unknown ones."""
+    table, hashes, ends = asked(table)
+    out = np.zeros((len(hashes), MEANINGS), np.int8)
+    if known.num_rows:
+        words = np.frombuffer(known["words"][0].as_py(), np.uint64)
+        vectors = _unpacked(known["vectors"][0].as_py(), len(words), np.int8)
+        at = np.minimum(np.searchsorted(words, hashes.view(np.uint64)), len(words) - 1)
+        found = words[at] == hashes.view(np.uint64)
+        out[found] = vectors[at[found]]
+    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    return pa.table({"_part": table["part"], "bucket": table["bucket"],
+                     "answer": pa.array([_packed(out[b:e]) for b, e in zip(begins, ends)], pa.binary())})
+
+
+def _meaning_vectors(found, answers: pa.Table, buckets: int) -> np.ndarray:
+    """The mean of the learned vectors, at unit length, of each text's known words."""
+    words, place = np.unique(found.hashes(), return_inverse=True)
+    order, cuts = by_bucket(words, buckets)
+    vectors = np.zeros((len(words), MEANINGS), np.float32)
+    for bucket, answer in zip(answers["bucket"].to_pylist(), answers["answer"]):
+        rows = order[cuts[bucket]:cuts[bucket + 1]]
+        vectors[rows] = _unpacked(answer.as_py(), len(rows), np.int8)
+    length = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+    vectors /= np.maximum(length, 1)[:, None]
+    doc = np.repeat(np.arange(len(found.bounds) - 1), found.counts())
+    out = np.zeros((len(found.bounds) - 1, MEANINGS), np.float32)
+    for at in range(0, len(place), _TOKENS):
+        some = doc[at:at + _TOKENS]
+        firsts = np.flatnonzero(np.diff(some, prepend=-1))
+        out[some[firsts]] += np.add.reduceat(vectors[place[at:at + _TOKENS]], firsts, axis=0)
+    return out / np.maximum(np.bincount(doc, length[place] > 0, len(out)), 1)[:, None].astype(np.float32)
+
+
+def _with_vectors(docs: DataFrame, text: str, known: DataFrame, buckets: int, finish, schema) -> DataFrame:
+    """``finish(table, vectors)`` of ranges of documents, with a vector for each document."""
+    parts = max(math.ceil(text_size(docs, text) / RANGE_BYTES),
+                int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    plain = [f.name for f in docs.schema.fields if f.dataType.typeName() in ("long", "integer", "string")]
+    dealt = docs.withColumn("_part", F.pmod(F.xxhash64(*plain), F.lit(parts)).cast("int"))
+    index = _index_vectors()
+
+    def ask(table: pa.Table) -> pa.Table:
+        words = np.unique(find_words(table[text]).hashes())
+        order, cuts = by_bucket(words, buckets)
+        return questions(table["_part"][0].as_py(), words[order], cuts)
+
+    def pool(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = find_words(table[text])
+        vectors = np.concatenate([_form_vectors(found, index), _meaning_vectors(found, answers, buckets)], 1)
+        return finish(table.drop_columns("_part"), vectors)
+
+    answers = (dealt.groupBy("_part").applyInArrow(ask, QUESTION).groupBy("bucket").cogroup(known.groupBy("bucket"))
+               .applyInArrow(lambda table, words: _answer(table, words), "_part int, bucket int, answer binary"))
+    return dealt.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(
+        lambda table, found: pool(table, found), schema)
+
+
 @dataclass
 class QualityModel:
     centre: np.ndarray
     scale: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     temperature: float = 1.0
+    words: DataFrame | None = None  # from word_vectors
+    buckets: int = 1
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -113,28 +238,28 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
                         label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel | None:
     """A model of ``label`` (0 or 1), fitted on at most ``rows`` labelled documents.
 
-    Those with the lowest hashed ids are taken, and a fifth of them sets the
+    The words' vectors come from every text of ``docs``. Of the labelled documents,
+    those with the lowest hashed ids are taken, and a fifth of them sets the
     temperature. None if there are no labelled documents."""
     chosen = (labels.where(F.col(label).isin(0, 1)).select(id_column, F.col(label).cast("double").alias("_label"))
               .dropDuplicates([id_column]).orderBy(F.xxhash64(id_column)).limit(rows))
     # The sample's size is bounded by ``rows``.
     texts = docs.select(id_column, text).join(F.broadcast(chosen), id_column).select(id_column, text, "_label")
-    index = _index_vectors()
+    buckets = bucket_count(docs, text_size(docs, text))
+    known = word_vectors(docs, text, buckets)
 
-    def vectors(batches):
-        for table in bounded(batches, text):
-            found = document_vectors(table[text], index)
-            yield pa.RecordBatch.from_pydict({"id": table[id_column].combine_chunks().cast(pa.string()),
-                                              "y": table["_label"].combine_chunks(),
-                                              "x": pa.array([v.tobytes() for v in found], pa.binary())})
+    def keep(table: pa.Table, vectors: np.ndarray) -> pa.Table:
+        return pa.table({"id": table[id_column].cast(pa.string()), "y": table["_label"],
+                         "x": pa.array([v.tobytes() for v in vectors], pa.binary())})
 
-    found = texts.mapInArrow(vectors, "id string, y double, x binary").toPandas().sort_values(["id", "x"])
+    found = (written(_with_vectors(texts, text, known, buckets, keep, "id string, y double, x binary"), "labelled-vectors")
+             .toPandas().sort_values(["id", "x"]))
     if not len(found):
         return None
     x = np.stack([np.frombuffer(v, np.float32) for v in found["x"]])
     y = found["y"].to_numpy(np.float32)
     held = np.arange(len(y)) % 5 == 0 if len(y) >= 10 else np.zeros(len(y), bool)
-    model = _fit(x[~held], y[~held])
+    model = replace(_fit(x[~held], y[~held]), words=known, buckets=buckets)
     if held.any():
         logits = model.logits(x[held])
         loss = lambda t: np.logaddexp(0, np.where(y[held] == 1, -logits, logits) / t).mean()
@@ -148,11 +273,12 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
     Null and empty texts get the score of a document without words. Without a
     model every document scores 0.5."""
     docs = docs.drop(name)
-    index = _index_vectors()
+    if model is None:
+        return docs.withColumn(name, F.lit(0.5))
+    network = replace(model, words=None)
 
-    def score(batches):
-        for table in bounded(batches, text):
-            found = np.full(table.num_rows, 0.5) if model is None else model.scores(document_vectors(table[text], index))
-            yield from table.append_column(name, pa.array(found, pa.float64())).to_batches()
+    def score(table: pa.Table, vectors: np.ndarray) -> pa.Table:
+        return table.append_column(name, pa.array(network.scores(vectors), pa.float64()))
 
-    return docs.mapInArrow(score, StructType(list(docs.schema.fields)).add(name, DoubleType()))
+    return _with_vectors(docs, text, model.words, model.buckets, score,
+                         StructType(list(docs.schema.fields)).add(name, DoubleType()))
