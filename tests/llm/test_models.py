@@ -86,6 +86,16 @@ def test_held_out_accuracy(spark, data_root):
     assert better[0] > better[1]
 
 
+def test_languages_differ_by_single_letters_of_any_script(spark):
+    # Made-up words that differ in one letter only.
+    pairs = [("\u0456", "\u0431"), ("\u0457", "\u0432"), ("\u4e00", "\u4e25")]
+    rows = [(f"\u043d{letter}\u0430 \u0441{letter} " * (3 + n), f"{i}{side}")
+            for i, pair in enumerate(pairs) for side, letter in enumerate(pair) for n in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = language.identify_languages(docs, language.train_language_model(docs))
+    assert found.where("lang = lang_pred").count() == len(rows)
+
+
 def test_quality_tells_vocabularies_apart_that_are_written_alike(spark):
     # Made-up words: both sets begin, end and measure the same, and only the middle differs.
     rng = np.random.default_rng(3)

@@ -2,11 +2,12 @@
 
 Every language has an interpolated Kneser-Ney model of character trigrams,
 stored as sorted arrays of n-gram keys. A text gets the language whose model
-needs the fewest bits per character. Letters fall into 63 classes (a-z have
-their own), everything else is a break, so a model has a fixed size whatever
-the corpus, and its counts can cover every training text.
+needs the fewest bits per character. Characters are Unicode letters and marks in
+lower case; everything else is a break. Three code points fit in 63 bits, so a
+key stands for one trigram only. The counts cover every training text.
 """
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,42 +20,44 @@ from tillbook.llm.words import bounded, text_bytes
 
 UNKNOWN = "und"
 ORDER = 3
-BITS = 6
+BITS = 21  # of a code point
 CALIBRATION_ROWS = 2000
-_CELLS = 1 << (ORDER * BITS)
 
 
-def _letter_class(code: int) -> int:
-    letter = chr(code)
-    if not letter.isalpha():
-        return 0
-    low = ord(letter.lower()[0])
-    return low - 96 if 97 <= low <= 122 else 27 + low % 37
+def _letter(code: int) -> int:
+    """The code point in lower case, or 0 for a break."""
+    char = chr(code)
+    if char.isalpha():
+        return ord(char.lower()[0])
+    # Vowel signs are marks. Variation selectors are too, but only style the symbol before them.
+    return code if unicodedata.category(char) in ("Mn", "Mc") and not 0xFE00 <= code <= 0xFE0F else 0
 
 
-_CLASSES = np.array([_letter_class(c) for c in range(1 << 16)], np.uint8)
+_LETTERS = np.array([_letter(c) for c in range(1 << 16)], np.int64)
 
 
-def _trigrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The trigram ending at each character, where texts begin among them, and which have a letter."""
+def _trigrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The different trigrams, which of them ends at each character, where texts
+    begin among the characters, and which texts have a letter."""
     data, offsets = text_bytes(texts)
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
     bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     high = codes >= 1 << 16
-    kind = _CLASSES[np.where(high, 0, codes)]
+    kind = _LETTERS[np.where(high, 0, codes)]
     if high.any():
         values, place = np.unique(codes[high], return_inverse=True)
-        kind[high] = np.array([_letter_class(int(c)) for c in values], np.uint8)[place]
-    out = kind.astype(np.int32)
+        kind[high] = np.array([_letter(int(c)) for c in values], np.int64)[place]
+    out = kind.copy()
     first = bounds[:-1][np.diff(bounds) > 0]
     for back in range(1, ORDER):
-        before = np.zeros(len(kind), np.int32)
+        before = np.zeros(len(kind), np.int64)
         before[back:] = kind[:-back]
         for k in range(back):
             before[np.minimum(first + k, len(kind) - 1)[first + k < len(kind)]] = 0
         out |= before << (BITS * back)
     letters = np.concatenate([[0], np.cumsum(kind > 0)])[bounds]
-    return out, bounds, np.diff(letters) > 0
+    coded = pa.array(out).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), bounds, np.diff(letters) > 0
 
 
 @dataclass
@@ -87,12 +90,11 @@ def _found(keys, values, wanted, missing):
     return np.where(keys[at] == wanted, values[at], missing)
 
 
-def bits_per_trigram(levels: list[NGrams]) -> np.ndarray:
-    """Bits that the last character of every possible trigram costs."""
-    chance = np.full(_CELLS, 2.0 ** -BITS)
-    cells = np.arange(_CELLS)
+def bits_per_trigram(levels: list[NGrams], grams: np.ndarray) -> np.ndarray:
+    """Bits that the last character of each trigram costs."""
+    chance = np.full(len(grams), 2.0 ** -BITS)
     for order, level in enumerate(levels, 1):
-        wanted = cells & ((1 << (BITS * order)) - 1)
+        wanted = grams & ((1 << (BITS * order)) - 1)
         chance = (_found(level.keys, level.share, wanted, 0.0)
                   + _found(level.contexts, level.rest, wanted >> BITS, 1.0) * chance)
     return -np.log2(chance)
@@ -107,15 +109,14 @@ class LanguageModel:
     sharpness: float = 20.0
     limit: np.ndarray | None = None
 
-    def entropies(self, texts, tables=None) -> tuple[np.ndarray, np.ndarray]:
+    def entropies(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character under each language, and which texts have a letter."""
-        grams, bounds, lettered = _trigrams(texts)
-        tables = tables or [bits_per_trigram(x) for x in self.levels]
+        grams, place, bounds, lettered = _trigrams(texts)
         size, full = np.diff(bounds), np.diff(bounds) > 0
-        out = np.zeros((len(size), len(tables)))
-        for i, table in enumerate(tables):
+        out = np.zeros((len(size), len(self.levels)))
+        for i, levels in enumerate(self.levels):
             if full.any():
-                out[full, i] = np.add.reduceat(table[grams], bounds[:-1][full]) / size[full]
+                out[full, i] = np.add.reduceat(bits_per_trigram(levels, grams)[place], bounds[:-1][full]) / size[full]
         return out, lettered
 
     def confidence(self, entropies: np.ndarray, sharpness: float | None = None) -> np.ndarray:
@@ -132,16 +133,16 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
 
     def count(batches):
         for table in bounded(batches, "text"):
-            grams, bounds, _ = _trigrams(table["text"])
+            grams, place, bounds, _ = _trigrams(table["text"])
             names, own = np.unique(np.array(table["lang"].to_pylist(), object).astype(str), return_inverse=True)
             own = np.repeat(own, np.diff(bounds))
             for i, name in enumerate(names):
-                n = np.bincount(grams[own == i], minlength=_CELLS)
-                keys = np.flatnonzero(n)
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(keys), pa.string()),
-                                                  "gram": pa.array(keys, pa.int32()), "n": n[keys]})
+                n = np.bincount(place[own == i], minlength=len(grams))
+                seen = np.flatnonzero(n)
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(seen), pa.string()),
+                                                  "gram": grams[seen], "n": n[seen]})
 
-    counts = (docs.mapInArrow(count, "lang string, gram int, n bigint").groupBy("lang", "gram")
+    counts = (docs.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram")
               .agg(F.sum("n").alias("n")).toPandas().sort_values(["lang", "gram"]))
     if not len(counts):
         return LanguageModel([], [])
@@ -173,12 +174,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     docs = docs.drop("lang_pred", "score", "accepted")
 
     def identify(batches):
-        tables = [bits_per_trigram(x) for x in model.levels]
         for table in bounded(batches, text):
             n = table.num_rows
             names, score, accepted = np.full(n, UNKNOWN, object), np.zeros(n), np.zeros(n, bool)
-            if tables:
-                entropies, lettered = model.entropies(table[text], tables)
+            if model.languages:
+                entropies, lettered = model.entropies(table[text])
                 best = entropies.argmin(1)
                 names[lettered] = np.array(model.languages, object)[best[lettered]]
                 score = np.where(lettered, model.confidence(entropies).max(1), 0.0)
