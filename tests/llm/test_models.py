@@ -96,6 +96,16 @@ def test_languages_differ_by_single_letters_of_any_script(spark):
     assert found.where("lang = lang_pred").count() == len(rows)
 
 
+def test_rare_languages_have_limits_too(spark):
+    # Made-up texts: one common language, and eight with a single text each.
+    rows = [(f"common text number {'abcdefghij'[i % 10] * (i // 10 % 20 + 1)} {i}", "common") for i in range(4000)]
+    rows += [(f"{chr(0x561 + i) * 3} {chr(0x571 + i) * 2} " * 5, f"rare{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train_language_model(docs)
+    assert len(model.limit) == 9 and np.isfinite(model.limit).all()
+    assert language.identify_languages(docs.where("lang <> 'common'"), model).where("accepted").count() == 8
+
+
 def test_quality_tells_vocabularies_apart_that_are_written_alike(spark):
     # Made-up words: both sets begin, end and measure the same, and only the middle differs.
     rng = np.random.default_rng(3)

@@ -21,7 +21,8 @@ from tillbook.llm.words import bounded, text_bytes
 UNKNOWN = "und"
 ORDER = 3
 BITS = 21  # of a code point
-CALIBRATION_ROWS = 2000
+USUAL = 0.999  # share of a language's texts that set its limit
+_SHARPNESS = [2.0 ** k for k in range(-2, 10)]
 
 
 def _letter(code: int) -> int:
@@ -127,8 +128,7 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Counts the trigrams of every text with a language.
 
-    Confidence and the limits for acceptance are calibrated on at most
-    ``CALIBRATION_ROWS`` different ones, those that hash lowest."""
+    All of them also calibrate the confidence and each language's limit for acceptance."""
     docs = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
 
     def count(batches):
@@ -149,19 +149,26 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     groups = [(name, rows) for name, rows in counts.groupby("lang")]
     model = LanguageModel([name for name, _ in groups],
                           [kneser_ney(rows["gram"].to_numpy(np.int64), rows["n"].to_numpy(np.float64)) for _, rows in groups])
-    # Hashes alone find the sample, so that no more texts than it holds reach the driver.
-    key = F.xxhash64("text", "lang")
-    lowest = docs.select(key.alias("key")).distinct().orderBy("key").limit(CALIBRATION_ROWS).agg(F.max("key")).first()[0]
-    sample = docs.where(key <= lowest).dropDuplicates().toPandas().sort_values(["lang", "text"])
-    entropies, lettered = model.entropies(pa.array(sample["text"], pa.string()))
-    truth = np.array([model.languages.index(x) for x in sample["lang"]])[lettered]
-    entropies = entropies[lettered]
-    if len(truth):
-        own = lambda k: np.log(np.maximum(model.confidence(entropies, k)[np.arange(len(truth)), truth], 1e-9)).mean()
-        model.sharpness = max((2.0 ** k for k in range(-2, 10)), key=own)
-        best = entropies.min(1)
-        model.limit = np.array([1.1 * best[truth == i].max() if (truth == i).any() else np.inf
-                                for i in range(len(model.languages))])
+    numbers = {name: i for i, name in enumerate(model.languages)}
+
+    def judge(batches):
+        for table in bounded(batches, "text"):
+            entropies, lettered = model.entropies(table["text"])
+            entropies = entropies[lettered]
+            truth = np.array([numbers[x] for x in table["lang"].to_pylist()], np.int32)[lettered]
+            own = [np.log(np.maximum(model.confidence(entropies, k)[np.arange(len(truth)), truth], 1e-9)) for k in _SHARPNESS]
+            yield pa.RecordBatch.from_pydict({"lang": truth, "bits": entropies.min(1),
+                                              "own": pa.array(list(np.stack(own, 1)), pa.list_(pa.float64()))})
+
+    found = (docs.mapInArrow(judge, "lang int, bits double, own array<double>").groupBy("lang")
+             .agg(F.percentile_approx("bits", USUAL, 10000).alias("bits"),
+                  F.array(*[F.sum(F.col("own")[i]) for i in range(len(_SHARPNESS))]).alias("own")).collect())
+    if found:
+        model.sharpness = _SHARPNESS[int(np.sum([row.own for row in found], 0).argmax())]
+        # A language whose texts have no letters accepts none.
+        model.limit = np.zeros(len(model.languages))
+        for row in found:
+            model.limit[row.lang] = 1.1 * row.bits
     return model
 
 
