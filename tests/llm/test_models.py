@@ -4,6 +4,7 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +107,17 @@ def test_rare_languages_have_limits_too(spark):
     assert language.identify_languages(docs.where("lang <> 'common'"), model).where("accepted").count() == 8
 
 
+def test_states_start_from_whole_texts(spark):
+    # Made-up texts whose second register begins after some thousand characters.
+    early, late = ([f"{a}{b}{a}" for a in letters for b in letters] for letters in ("abcdefgh", "stuvwxyz"))
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(" ".join([*rng.choice(early, 1024), *rng.choice(late, 512)]),) for _ in range(40)], "text string")
+    model = hmm.train_states(docs, rounds=0)
+    tokens, _ = hmm._tokens(pa.array([" ".join(late)]))
+    classes = np.unique(tokens[:-1] & np.uint64(hmm.CLASSES - 1)).astype(int)
+    assert model.emit[classes].sum(0).max() > 0.8
+
+
 def test_quality_tells_vocabularies_apart_that_are_written_alike(spark):
     # Made-up words: both sets begin, end and measure the same, and only the middle differs.
     rng = np.random.default_rng(3)

@@ -6,7 +6,8 @@ and a class holds its words in proportion to their counts in the whole corpus.
 So the model has a bounded number of parameters for its states, while the word
 counts it rests on grow with the corpus and are looked up in distributed tables.
 
-Baum-Welch trains the states: every partition adds up expected counts over its
+The states start from groups of alike segments of all texts. Baum-Welch then trains
+them until the likelihood settles: every partition adds up expected counts over its
 texts, the sums meet in a small table, and the next round starts from them. The
 scaled forward recursion then gives the exact probability of each whole text.
 """
@@ -28,9 +29,9 @@ END = CLASSES - 1
 UNSEEN = CLASSES - 2
 STATES = 12
 SEGMENT = 256
-START_SEGMENTS = 2000
+GROUP_BITS = 8
 START_ROUNDS = 25
-ROUNDS = 3
+SETTLED = 1e-3  # share of the log-likelihood that a further round must gain
 _END_WORD = np.uint64(1 << 40 | END)
 
 
@@ -89,6 +90,11 @@ def log_likelihoods(model: HiddenStates, classes: np.ndarray, bounds: np.ndarray
 
 def expected_counts(model: HiddenStates, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     """Expected starts, moves and emissions of the sequences (one Baum-Welch step's sums)."""
+    return _round_sums(model, classes, bounds)[:3]
+
+
+def _round_sums(model: HiddenStates, classes: np.ndarray, bounds: np.ndarray) -> tuple:
+    """The expected counts, and the logarithm of the sequences' probability."""
     order, reach = _columns(bounds)
     begin, k = bounds[:-1][order], len(model.start)
     forward, scales = [], []
@@ -114,7 +120,7 @@ def expected_counts(model: HiddenStates, classes: np.ndarray, bounds: np.ndarray
     if len(reach):
         start = share[begin[:reach[0]]].sum(0, dtype=np.float64)
     emit = np.stack([np.bincount(classes, share[:, i], CLASSES) for i in range(k)], 1)
-    return start, move * model.move, emit
+    return start, move * model.move, emit, sum(np.log(x).sum() for x in scales)
 
 
 def _segments(bounds: np.ndarray, size: int = SEGMENT) -> np.ndarray:
@@ -125,38 +131,69 @@ def _segments(bounds: np.ndarray, size: int = SEGMENT) -> np.ndarray:
     return np.append(np.repeat(bounds[:-1], pieces) + place * size, bounds[-1])
 
 
-def _first_model(docs: DataFrame) -> HiddenStates:
-    """States to start from, learned on the beginnings of ``START_SEGMENTS`` different texts with the lowest hashes.
-
-    Hashes alone find them, so that no other text reaches the driver."""
-    hashed = docs.select(F.substring("text", 1, 8 * SEGMENT).alias("text"), F.xxhash64("text").alias("h"))
-    lowest = hashed.select("h").distinct().orderBy("h").limit(START_SEGMENTS).agg(F.max("h")).first()[0]
-    rows = hashed.where(F.col("h") <= F.lit(lowest)).dropDuplicates(["h"]).toPandas().sort_values("h")
-    tokens, bounds = _tokens(pa.array(rows["text"], pa.string()))
-    classes = (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
-    # Spread the first states: each next one starts at the segment least like those before.
-    each = np.zeros((len(rows), CLASSES), np.float32)
-    np.add.at(each, (np.repeat(np.arange(len(rows)), np.diff(bounds)), classes), 1)
+def _coded(batches):
+    """Classes of stored texts, and the bounds of their segments."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2048):
+            lists = batch.column("classes").slice(at, 2048)
+            bounds = lists.offsets.to_numpy().astype(np.int64)
+            yield lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), _segments(bounds - bounds[0])
+
+
+def _summed(coded: DataFrame, add, shape: tuple[int, int]) -> np.ndarray:
+    """The sum of ``add(classes, bounds)``, arrays of ``shape``, over all texts."""
+    def add_up(batches):
+        sums = np.zeros(shape)
+        for classes, bounds in _coded(batches):
+            sums += add(classes, bounds)
+        place = np.flatnonzero(sums.ravel())
+        yield pa.RecordBatch.from_pydict({"place": pa.array(place, pa.int32()), "n": sums.ravel()[place]})
+
+    total = coded.mapInArrow(add_up, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(shape)
+    sums.ravel()[total["place"].to_numpy()] = total["n"].to_numpy()
+    return sums
+
+
+def _first_model(coded: DataFrame) -> HiddenStates:
+    """States to start from: class counts of all segments, in groups of alike ones.
+
+    A segment's group is the side of ``GROUP_BITS`` random planes through the
+    corpus average on which its classes lie."""
+    usual = _summed(coded, lambda classes, _: np.bincount(classes, minlength=CLASSES)[None], (1, CLASSES))[0]
+    planes = np.random.default_rng(5).choice([-1.0, 1.0], (CLASSES, GROUP_BITS))
+    planes -= usual @ planes / max(usual.sum(), 1)
+    groups = 1 << GROUP_BITS
+
+    def by_group(classes, bounds):
+        sides = np.add.reduceat(planes[classes], bounds[:-1]) > 0
+        own = np.repeat(sides @ (1 << np.arange(GROUP_BITS)), np.diff(bounds))
+        return np.bincount(own * CLASSES + classes, minlength=groups * CLASSES).reshape(groups, CLASSES)
+
+    each = _summed(coded, by_group, (groups, CLASSES))
+    each = each[each.sum(1) > 0]
+    # Spread the first states: each next one starts at the group least like those before.
     unit = np.sqrt(each / np.maximum(each.sum(1, keepdims=True), 1))
-    chosen = [0] if len(rows) else []
-    near = np.zeros(len(rows))
-    while 0 < len(chosen) < min(STATES, len(rows)):
+    chosen = [int(each.sum(1).argmax())] if len(each) else []
+    near = np.zeros(len(each))
+    while 0 < len(chosen) < min(STATES, len(each)):
         near = np.maximum(near, unit @ unit[chosen[-1]])
         chosen.append(int(np.argmin(near + (each.sum(1) < 30))))
     own = (unit @ unit[chosen].T).argmax(1) if chosen else np.zeros(0, int)
-    emit = np.ones((CLASSES, STATES)) * 0.01
-    for state in range(len(chosen)):
-        emit[:, state] += each[own == state].sum(0)
-    model = HiddenStates.from_counts(np.ones(STATES), np.eye(STATES) * 50 + 1, emit)
-    for _ in range(START_ROUNDS if len(rows) else 0):
-        model = HiddenStates.from_counts(*expected_counts(model, classes, bounds))
+    for _ in range(START_ROUNDS):
+        emit = np.stack([each[own == state].sum(0) for state in range(STATES)], 1) + 0.01
+        model = HiddenStates.from_counts(np.ones(STATES), np.eye(STATES) * 50 + 1, emit)
+        own, before = (each @ np.log(model.emit)).argmax(1), own
+        if (own == before).all():
+            break
     return model
 
 
-def train_states(docs: DataFrame, rounds: int = ROUNDS) -> HiddenStates:
-    """Baum-Welch over every text of ``docs`` (text), in segments of ``SEGMENT`` tokens."""
+def train_states(docs: DataFrame, rounds: int | None = None) -> HiddenStates:
+    """Baum-Welch over every text of ``docs`` (text), in segments of ``SEGMENT`` tokens.
+
+    Ends when the likelihood settles, or after ``rounds``."""
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    model = _first_model(docs)
 
     def encode(batches):
         for table in bounded(batches, "text"):
@@ -164,25 +201,19 @@ def train_states(docs: DataFrame, rounds: int = ROUNDS) -> HiddenStates:
             kinds = pa.array((tokens & np.uint64(CLASSES - 1)).astype(np.int16))
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), kinds)], ["classes"])
 
-    coded = written(docs.mapInArrow(encode, "classes array<smallint>"), "word-classes") if rounds else None
-    for _ in range(rounds):
-        def add_up(batches, model=model):
-            k = len(model.start)
-            sums = np.zeros((1 + k + CLASSES, k))
-            for batch in batches:
-                for at in range(0, batch.num_rows, 2048):
-                    lists = batch.column("classes").slice(at, 2048)
-                    classes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                    bounds = lists.offsets.to_numpy().astype(np.int64)
-                    start, move, emit = expected_counts(model, classes, _segments(bounds - bounds[0]))
-                    sums += np.concatenate([start[None], move, emit])
-            place = np.flatnonzero(sums.ravel())
-            yield pa.RecordBatch.from_pydict({"place": pa.array(place, pa.int32()), "n": sums.ravel()[place]})
-
-        total = coded.mapInArrow(add_up, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-        sums = np.zeros((1 + STATES + CLASSES, STATES))
-        sums.ravel()[total["place"].to_numpy()] = total["n"].to_numpy()
-        model = HiddenStates.from_counts(sums[0], sums[1:1 + STATES], sums[1 + STATES:])
+    coded = written(docs.mapInArrow(encode, "classes array<smallint>"), "word-classes")
+    model, before, done = _first_model(coded), -np.inf, 0
+    while rounds is None or done < rounds:
+        def add(classes, bounds, model=model):
+            start, move, emit, likelihood = _round_sums(model, classes, bounds)
+            return np.concatenate([start[None], move, emit, np.full((1, STATES), likelihood)])
+
+        sums = _summed(coded, add, (2 + STATES + CLASSES, STATES))
+        model = HiddenStates.from_counts(sums[0], sums[1:1 + STATES], sums[1 + STATES:-1])
+        likelihood, done = sums[-1, 0], done + 1
+        if not likelihood - before > SETTLED * abs(likelihood):
+            break
+        before = likelihood
     return model
 
 
@@ -212,7 +243,7 @@ def _word_counts(table: pa.Table) -> pa.Table:
 
 
 def score_texts(docs: DataFrame, training: str = "training", id_column: str = "doc_id", text: str = "text",
-                rounds: int = ROUNDS) -> DataFrame:
+                rounds: int | None = None) -> DataFrame:
     """Scores every text by a model learned from the rows whose ``training`` is true.
 
     Returns the id, ``training``, ``n_tokens`` (words and one end), ``n_known``
