@@ -1,5 +1,6 @@
 """Chat format, tokens, vectors and learned models: round trips, brute force and held-out accuracy."""
 
+import json
 import math
 import os
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillbook.llm import chat, hmm, jobs, language, pieces, quality, vectors
 
@@ -42,6 +44,20 @@ def test_tokens_match_sentencepiece_and_restore_texts(spark, odd_docs):
     assert pieces.encode_documents(odd_docs.where("false"), model).count() == 0
 
 
+def test_other_segmentations_are_found(monkeypatch):
+    model = jobs.piece_model()
+    texts = pa.array([t for t in ODD_TEXTS if t is not None] + ["  a   b ", "   ", " ", "a ", "a\u2581b", "the end"])
+    assert pieces.encode_texts(model, texts, verify=True) == pieces.encode_texts(model, texts)
+    # Without merges, every character is a token; the ids still decode to the text.
+    parts = json.loads(pieces._by_word(model).to_str())
+    parts["model"]["merges"] = []
+    letters = Tokenizer.from_str(json.dumps(parts))
+    monkeypatch.setattr(pieces, "_by_word", lambda _: letters)
+    assert pieces.decode_ids(model, pieces.encode_texts(model, texts[-1:])).to_pylist() == ["the end"]
+    with pytest.raises(ValueError):
+        pieces.encode_texts(model, texts, verify=True)
+
+
 def test_vector_groups_match_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(300, 16))

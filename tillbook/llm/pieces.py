@@ -3,8 +3,8 @@
 The model file is parsed once and rebuilt as a fast tokenizer: its normaliser,
 the mark for spaces, scores or merges, and bytes for unknown characters. Whole
 batches are encoded by several threads, each distinct word once if the model has
-no pieces that cross words. ``parity_errors`` compares it with the SentencePiece
-library.
+no pieces that cross words. ``encode_documents`` compares what it encodes with the
+SentencePiece library, and ``parity_errors`` does so for whole texts, both ways.
 """
 
 from functools import lru_cache
@@ -89,13 +89,38 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - length), length)
 
 
-def encode_texts(model: bytes, texts) -> pa.Array:
-    """Token ids of an Arrow column of texts; null stays null."""
+@lru_cache(maxsize=2)
+def _original(model: bytes) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_proto=model)
+
+
+def _compare(model: bytes, texts: list[str], flat: np.ndarray, sizes: np.ndarray, words: bool = False) -> None:
+    """Raises ValueError if SentencePiece gives any of ``texts`` other ids than ``flat``, in lists of ``sizes``.
+
+    ``words`` have the space before them, which SentencePiece adds by itself."""
+    own = _original(model)
+    want = own.encode([t[1:] for t in texts] if words else texts)
+    if words:  # A space alone ends a text; as a text of its own it would be empty.
+        want = [ids if t != " " else [own.piece_to_id(SPACE)] for t, ids in zip(texts, want)]
+    ends = np.cumsum(sizes)
+    if np.array_equal(sizes, [len(x) for x in want]) and np.array_equal(flat, [i for x in want for i in x]):
+        return
+    wrong = next(t for t, ids, end, n in zip(texts, want, ends, sizes) if flat[end - n:end].tolist() != ids)
+    raise ValueError(f"SentencePiece encodes {wrong[:100]!r} differently")
+
+
+def encode_texts(model: bytes, texts, verify: bool = False) -> pa.Array:
+    """Token ids of an Arrow column of texts; null stays null.
+
+    ``verify`` compares them with SentencePiece's, once per distinct word if
+    words can be encoded one by one, and raises ValueError if they differ."""
     words = _by_word(model)
     nulls = texts.is_null().combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts.is_null()
     if words is None:
         found = tokenizer(model).encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
         ids = pa.array([x.ids for x in found], pa.list_(pa.int32()))
+        if verify:
+            _compare(model, [t or "" for t in texts.to_pylist()], ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()))
         return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=nulls)
     # The mark itself, where a text has it, stands for a space.
     data, offsets = text_bytes(pc.replace_substring(texts, SPACE, " "))
@@ -124,6 +149,9 @@ def encode_texts(model: bytes, texts) -> pa.Array:
     flat = np.concatenate([np.zeros(0, np.int32), *[np.array(x.ids, np.int32) for x in found]])
     after = np.cumsum(_piece_bytes(model)[2][flat])
     sizes = np.diff(np.searchsorted(after, ends, "right"))
+    if verify:
+        places = ends.tolist()
+        _compare(model, [runs[a:b].decode() for a, b in zip(places, places[1:])], flat, sizes, words=True)
     length = sizes[kind]
     ids = flat[_ranges((np.cumsum(sizes) - sizes)[kind], length)]
     bounds = np.concatenate([[0], np.cumsum(length)])[np.searchsorted(start, offsets)]
@@ -174,6 +202,8 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", name: st
                      restored: str | None = None) -> DataFrame:
     """Adds the token ids of ``text``; null stays null, an empty text has none.
 
+    Fails if SentencePiece would encode any word differently.
+
     With ``restored``, a column of that name says whether the ids decode to the
     text again. Both happen in one Python worker, which needs half the memory of
     decoding in a step of its own."""
@@ -184,7 +214,7 @@ def encode_documents(docs: DataFrame, model: bytes, text: str = "text", name: st
 
     def encode(batches):
         for table in bounded(batches, text, BATCH_BYTES):
-            ids = encode_texts(model, table[text])
+            ids = encode_texts(model, table[text], verify=True)
             out = table.append_column(name, ids)
             if restored:
                 same = pc.equal(table[text].combine_chunks().cast(pa.string()), decode_ids(model, ids))
