@@ -76,6 +76,36 @@ def test_vector_groups_match_brute_force(spark):
     assert vectors.near_vector_groups(table.where("false")).count() == 0
 
 
+def test_audit_widens_beams_that_lose_links():
+    rng = np.random.default_rng(8)
+    rows = np.repeat(rng.normal(size=(300, 16)), 3, 0) + rng.normal(0, 0.02, (900, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+
+    class Narrow:
+        """Finds only the best node with beams below 128."""
+        x = rows.astype(np.float32)
+
+        def search(self, queries, beam):
+            score = queries @ self.x.T
+            nodes = np.argsort(-score, 1)[:, :beam]
+            score = np.take_along_axis(score, nodes, 1)
+            if beam < 128:
+                score[:, 1:] = -1
+            return nodes, score
+
+    assert vectors.audited_beam(Narrow(), 0.9) == 128
+
+
+def test_graphs_find_the_links_of_brute_force(spark):
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.normal(size=(1500, 16)), 2, 0) + rng.normal(0, 0.1, (3000, 16))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    got = np.array([tuple(r)[1] for r in vectors.near_vector_groups(table).orderBy("vec_id").collect()])
+    assert (got <= links).all() and got.sum() >= 0.99 * links.sum()
+
+
 def test_forward_recursion_sums_over_all_state_paths():
     rng = np.random.default_rng(2)
     model = hmm.HiddenStates(np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]]), rng.dirichlet(np.ones(3), 2).T)

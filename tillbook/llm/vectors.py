@@ -3,7 +3,7 @@
 Distinct vectors are dealt into shards, each with a navigable small-world graph,
 and every vector is looked up in every shard. Beams widen until they end below
 the threshold, and until an audit finds vectors turned by just the threshold's
-angle. Links found are checked in double precision. Shards report how many links
+angle and the links of real vectors that an exact product finds. Links found are checked in double precision. Shards report how many links
 a vector has and one spanning link per group, never all pairs of a group.
 """
 
@@ -39,7 +39,8 @@ def _matrix(column) -> np.ndarray:
 
 
 def audited_beam(graph: Graph, threshold: float, recall: float = RECALL) -> int:
-    """The narrowest beam that finds vectors at the threshold's angle from a query."""
+    """The narrowest beam that finds vectors at the threshold's angle from a query,
+    and the share ``recall`` of the links that real vectors have."""
     rng = np.random.default_rng(5)
     chosen = rng.choice(len(graph.x), min(AUDITS, len(graph.x)), replace=False)
     near = graph.x[chosen]
@@ -47,12 +48,18 @@ def audited_beam(graph: Graph, threshold: float, recall: float = RECALL) -> int:
     aside -= (aside * near).sum(1, keepdims=True) * near
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     queries = threshold * near + math.sqrt(1 - threshold ** 2) * aside
+    links = (near @ graph.x.T >= threshold).sum(1) - 1  # without the vector itself
+    linked = links > 0
     beam = BEAM
     while beam < len(graph.x):
         nodes, score = graph.search(queries, beam)
         # A beam full of links is widened by the search itself.
         if ((nodes == chosen[:, None]).any(1) | (score[:, -1] >= threshold)).mean() >= recall:
-            break
+            nodes, score = graph.search(near, beam)
+            found = ((score >= threshold) & (nodes != chosen[:, None])).sum(1)
+            share = np.where(score[:, -1] >= threshold, 1, found / np.maximum(links, 1))
+            if not linked.any() or share[linked].mean() >= recall:
+                break
         beam *= 2
     return beam
 
