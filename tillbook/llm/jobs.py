@@ -1,8 +1,9 @@
 """Corpus jobs over a folder of tables.
 
 Each function takes a ``SparkSession`` and the folder holding ``documents``
-(doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``embeddings``
-(vec_id, embedding) as Parquet, and returns the job's result for every row.
+(doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(text) and ``embeddings`` (vec_id, embedding) as Parquet, and returns the job's
+result for every row.
 """
 
 import os
@@ -10,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import hmm, language, mixing, passages, pieces, quality, similarity, vectors
+from tillbook.llm import audit, hmm, importance, language, lines, mixing, passages, pieces, quality, similarity, vectors
 
 MODEL_FILE = "piece_bpe_32k.model"
 GOOD = 0.3
@@ -82,3 +83,25 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents repeated so that each source weighs the square root of its size, shuffled."""
     return mixing.mix_sources(table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that an earlier one has."""
+    return lines.drop_repeated_lines(table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order: short, repetitive,
+    shouting and code-like texts (A to D) and repeats of earlier texts (E)."""
+    docs = table(spark, folder, "documents").select("doc_id", "source", "text")
+    checked = docs.select("*", *[c.alias(name) for name, c in audit.plain_filters(F.col("text")).items()])
+    marks = table(spark, folder, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = audit.with_repeats(checked, "doc_id", "text", "E")
+    return audit.audit_filters(rows.join(marks, F.col("doc_id") == F.col("labelled"), "left"), list("ABCDE"), "source")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenth of the documents whose words are most like the benchmark's, ranked."""
+    return importance.draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
