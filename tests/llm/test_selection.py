@@ -8,10 +8,11 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.llm import audit, importance, lines
+from tillbook.llm import audit, importance, lines, quality
 from tillbook.llm.columns import look_up
 
 from .conftest import split
@@ -149,3 +150,28 @@ def test_importance_sample_of_odd_tables(spark, odd_docs):
     assert got.count() == odd_docs.count() and got.where("rank is not null").count() == got.where("n_features >= 20").count()
     tied = spark.range(50).select((F.col("id") % 2).alias("doc_id"), F.lit("w " * 30).alias("text"))
     assert sorted(r.rank for r in importance.draw_like_target(tied, target, 20).where("rank is not null").collect()) == list(range(1, 11))
+
+
+def test_term_vectors_add_up_the_words_nearby():
+    texts = ["a b a c", "b B9,B", "", "d"]
+    hashes = lambda words: quality.find_words(pa.array(words)).hashes()
+    terms = np.sort(np.concatenate([hashes(["a", "b", "B9,B"]), np.zeros(1, np.uint64)]))
+    sums = np.zeros((4, quality.DIMENSIONS), np.int32)
+    quality.add_neighbours(pa.array(texts + ["d d e"]), terms, sums)
+
+    def index(word):  # what one neighbour adds
+        own = np.zeros((1, quality.DIMENSIONS), np.int32)
+        quality.add_neighbours(pa.array([f"x {word}"]), hashes(["x"]), own)
+        return own[0]
+
+    near = {"a": ["b", "a", "a", "b", "c"], "b": ["a", "a", "c", "B9,B"], "B9,B": ["b"]}
+    for word, others in near.items():
+        assert (sums[np.searchsorted(terms, hashes([word])[0])] == sum(index(o) for o in others)).all()
+    assert (sums[0] == index("d") + index("e")).all()  # a repeated word
+
+
+def test_quality_keeps_clashing_columns_and_rare_words(spark, odd_docs):
+    docs = odd_docs.withColumn("_part", F.lit(1)).withColumn("term", F.lit("x")).withColumn("score", F.lit(2.0))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id bigint, quality int")
+    scored = quality.score_quality(docs, quality.train_quality_model(docs, labels))
+    assert scored.columns == docs.columns and scored.where("term = 'x' and _part = 1 and score between 0 and 1").count() == docs.count()

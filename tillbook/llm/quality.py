@@ -2,16 +2,15 @@
 
 Words get vectors by random indexing: every word has a sparse random index
 vector, and its own vector is the sum of the index vectors of the words near it
-in all training texts. A second, fixed vector describes how a word is written
-(its beginning, ending and shape, whether the word before looks the same, and
-how that word ends), which also covers words that training never had. A document
-is the mean of its words' vectors. A network of two layers turns it into a
+in all training texts. So has every form, that is, the kinds of characters a word
+is made of in their order, where a word that repeats the one before it has a form of its own.
+Forms cover words too rare to have a vector. A document is the mean of its words'
+vectors and of its forms' vectors. A network of two layers turns it into a
 probability, whose temperature is fitted on labelled documents that the network
 has not seen.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,189 +18,134 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from tillbook.llm.buckets import QUESTION, asked, bucket_count, by_bucket, questions
-from tillbook.llm.ranges import text_size
 from tillbook.llm.tables import written
-from tillbook.llm.words import bounded, find_words, mix
+from tillbook.llm.words import Words, bounded, find_words, mix, span_hashes
 
-CONTEXTS = 2048
-DIMENSIONS = 256
-MEANINGS = 64  # dimensions of the vectors learned from neighbours
+DIMENSIONS = 64
 NEAR = 2  # words on each side that count as neighbours
-RANGE_BYTES = 16 << 20  # of text, whose different words are looked up once
+COMMON = 200_000  # one word of so many must be the same for it to have a vector; at most twice as many vectors
 TRAINING_ROWS = 12_000
-_KINDS = 4
-_AT_ONCE = 512  # documents counted together
-_TOKENS = 1 << 16  # words whose vectors are added together
-
-
-def _index_vectors() -> np.ndarray:
-    """One vector per context, a twelfth of it +1 or -1 and the rest 0."""
-    draws = np.random.default_rng(7).integers(0, 24, (CONTEXTS, DIMENSIONS))
-    return ((draws == 0).astype(np.float32) - (draws == 1)) * np.float32(np.sqrt(12 / DIMENSIONS))
-
-
-def _contexts(words) -> np.ndarray:
-    """The contexts of each word, ``_KINDS`` numbers below ``CONTEXTS``."""
-    data, start, end = words.data, words.start, words.end
-    if not len(start):
-        return np.zeros((0, _KINDS), np.int64)
-    upper = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90), dtype=np.int32)])
-    letter = ((data | 32) >= 97) & ((data | 32) <= 122) | (data >= 128)
-    letters = np.concatenate([[0], np.cumsum(letter, dtype=np.int32)])
-    size = end - start
-    n_upper, n_other = upper[end] - upper[start], size - (letters[end] - letters[start])
-    last, first = data[end - 1].astype(np.uint64), data[start].astype(np.uint64)
-    near_last = np.where(size > 1, data[np.maximum(end - 2, 0)], 0).astype(np.uint64)
-    second = np.where(size > 1, data[np.minimum(start + 1, len(data) - 1)], 0).astype(np.uint64)
-    before = np.concatenate([[0], np.where(letter[end - 1], 1, data[end - 1])[:-1]]).astype(np.uint64)
-    before[words.bounds[:-1][words.counts() > 0]] = 0
-    # Whether the word looks like the one before it, as in stuttering text.
-    look = np.stack([size.astype(np.uint64), first, second, near_last, last])
-    again = np.concatenate([[False], (look[:, 1:] == look[:, :-1]).all(0)])
-    shape = (np.minimum(size, 15) * 64 + np.minimum(n_upper, 3) * 16 + (n_upper * 2 > size) * 8
-             + np.minimum(n_other, 7) + again * 1024).astype(np.uint64)
-    here = np.where(letter[end - 1], 1, data[end - 1]).astype(np.uint64)
-    parts = [near_last << np.uint64(8) | last, first << np.uint64(8) | second, shape, before << np.uint64(8) | here]
-    return np.stack([mix(x + np.uint64((k + 1) << 32)) % np.uint64(CONTEXTS) for k, x in enumerate(parts)], 1).astype(np.int64)
-
-
-def _form_vectors(words, index: np.ndarray) -> np.ndarray:
-    """How the words of each text are written, on average, and the logarithm of their number."""
-    contexts, n = _contexts(words), words.counts()
-    out = np.zeros((len(n), DIMENSIONS + 1), np.float32)
-    for low in range(0, len(n), _AT_ONCE):
-        some = n[low:low + _AT_ONCE]
-        rows = contexts[words.bounds[low]:words.bounds[low + len(some)]]
-        cells = np.repeat(np.arange(len(some)) * CONTEXTS, some)[:, None] + rows
-        counts = np.bincount(cells.ravel(), minlength=len(some) * CONTEXTS).reshape(len(some), CONTEXTS)
-        out[low:low + len(some), :-1] = counts.astype(np.float32) @ index / np.maximum(some, 1)[:, None]
-    out[:, -1] = np.log1p(n)
-    return out
-
-
-def neighbour_sums(texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the different words, and the sum of their neighbours' index vectors.
+_TOKENS = 1 << 12  # words whose vectors are added together
+_LETTER, _UPPER, _DIGIT = 1, 2, 3
+_KINDS = np.arange(256, dtype=np.uint8)  # other characters are kinds of their own
+_KINDS[97:123] = _KINDS[128:] = _LETTER
+_KINDS[65:91] = _UPPER
+_KINDS[48:58] = _DIGIT
+_SPREAD = mix(np.arange(1, 257, dtype=np.uint64) << np.uint64(32))
+
+
+def _forms(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """A hash of each word's kinds of characters in order, runs of one kind as one."""
+    kinds = _KINDS[words.data]
+    runs = np.ones(len(kinds), bool)
+    runs[1:] = kinds[1:] != kinds[:-1]
+    runs[words.start] = True
+    place = np.concatenate([[0], np.cumsum(runs)])
+    forms = mix(span_hashes(kinds[runs], place[words.start], place[words.end], _SPREAD))
+    again = np.zeros(len(hashes), bool)
+    again[1:] = hashes[1:] == hashes[:-1]
+    again[words.bounds[:-1][words.counts() > 0]] = False
+    forms[again] = 0
+    return forms
+
+
+def common_terms(docs: DataFrame, text: str) -> np.ndarray:
+    """Rising hashes of the words and forms that make up at least one ``COMMON``-th of all words, twice or more."""
+    def count(batches):
+        for table in bounded(batches, text):
+            words = find_words(table[text])
+            hashes = words.hashes()
+            for some in (hashes, _forms(words, hashes)):
+                terms, n = np.unique(some, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "n": n})
+
+    counts = written(docs.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")),
+                     "term-counts")
+    words = (counts.agg(F.sum("n")).first()[0] or 0) / 2
+    common = counts.where(F.col("n") >= max(2, words / COMMON)).select("term").toArrow()
+    return np.sort(common["term"].to_numpy().view(np.uint64))
+
+
+def _places(terms: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each hash is in the rising ``terms``, or -1."""
+    if not len(terms):
+        return np.full(len(hashes), -1)
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    return np.where(terms[at] == hashes, at, -1)
+
+
+def add_neighbours(texts, terms: np.ndarray, sums: np.ndarray) -> None:
+    """Adds the index vectors of each term's neighbours to its row of ``sums``.
 
     An index vector has two entries of +1 or -1, drawn by the word's hash."""
-    found = find_words(texts)
-    words, place = np.unique(found.hashes(), return_inverse=True)
-    drawn = mix(words)
-    entries = [((drawn >> np.uint64(at) & np.uint64(MEANINGS - 1)).astype(np.int64),
+    words = find_words(texts)
+    hashes = words.hashes()
+    drawn = mix(hashes)
+    doc = np.repeat(np.arange(len(words.bounds) - 1), words.counts())
+    entries = [((drawn >> np.uint64(at) & np.uint64(DIMENSIONS - 1)).astype(np.int64),
                 (drawn >> np.uint64(at + 16) & np.uint64(1)).astype(np.int32) * 2 - 1) for at in (0, 32)]
-    doc = np.repeat(np.arange(len(found.bounds) - 1), found.counts())
-    sums = np.zeros(len(words) * MEANINGS, np.int32)
-    for away in range(1, NEAR + 1):
-        same = doc[away:] == doc[:-away]
-        left, right = place[:-away][same], place[away:][same]
-        for word, other in ((left, right), (right, left)):
-            for cell, sign in entries:
-                np.add.at(sums, word * MEANINGS + cell[other], sign[other])
-    return words, sums.reshape(-1, MEANINGS)
+    flat = sums.reshape(-1)
+    for places in (_places(terms, hashes), _places(terms, _forms(words, hashes))):
+        for away in range(1, NEAR + 1):
+            left = np.flatnonzero(doc[away:] == doc[:-away])
+            for term, other in ((left, left + away), (left + away, left)):
+                known = places[term] >= 0
+                rows, near = places[term[known]] * DIMENSIONS, other[known]
+                for cell, sign in entries:
+                    np.add.at(flat, rows + cell[near], sign[near])
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+def term_vectors(docs: DataFrame, text: str, terms: np.ndarray) -> np.ndarray:
+    """A vector of unit length for each of ``terms``, summed over all its occurrences in ``docs``."""
+    names = [f"d{i}" for i in range(DIMENSIONS)]
 
-
-def _unpacked(data: bytes, rows: int, dtype) -> np.ndarray:
-    size = rows * MEANINGS * np.dtype(dtype).itemsize
-    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), dtype).reshape(rows, MEANINGS)
-
-
-def word_vectors(docs: DataFrame, text: str, buckets: int) -> DataFrame:
-    """A vector for every word of ``docs``, summed over all its occurrences.
-
-    One row per bucket of hashes: the rising hashes and their vectors, scaled to bytes."""
     def add_up(batches):
-        for table in bounded(batches, text, RANGE_BYTES):
-            words, sums = neighbour_sums(table[text])
-            order, cuts = by_bucket(words, buckets)
-            asks = questions(0, words[order], cuts)
-            packed = [_packed(sums[order[cuts[b]:cuts[b + 1]]]) for b in asks["bucket"].to_pylist()]
-            yield from asks.append_column("sums", pa.array(packed, pa.binary())).to_batches()
-
-    def merge(table: pa.Table) -> pa.Table:
-        _, hashes, _ = asked(table.select(["bucket", "part", "hashes"]))
-        words = np.unique(hashes.view(np.uint64))
-        total = np.zeros((len(words), MEANINGS), np.int64)
-        for some, sums in zip(table["hashes"].combine_chunks(), table["sums"]):
-            some = some.values.to_numpy(zero_copy_only=False).view(np.uint64)
-            total[np.searchsorted(words, some)] += _unpacked(sums.as_py(), len(some), np.int32)
-        scaled = np.rint(total * (127 / np.maximum(np.abs(total).max(1, keepdims=True), 1))).astype(np.int8)
-        return pa.table({"bucket": table["bucket"][:1], "words": pa.array([words.tobytes()], pa.binary()),
-                         "vectors": pa.array([_packed(scaled)], pa.binary())})
-
-    return written(docs.select(text).mapInArrow(add_up, QUESTION + ", sums binary").groupBy("bucket")
-                   .applyInArrow(merge, "bucket int, words binary, vectors binary"), "word-vectors")
-
-
-def _answer(table: pa.Table, known: pa.Table) -> pa.Table:
-    """The vectors of the words that each range of documents asks for; zeros for unknown ones."""
-    table, hashes, ends = asked(table)
-    out = np.zeros((len(hashes), MEANINGS), np.int8)
-    if known.num_rows:
-        words = np.frombuffer(known["words"][0].as_py(), np.uint64)
-        vectors = _unpacked(known["vectors"][0].as_py(), len(words), np.int8)
-        at = np.minimum(np.searchsorted(words, hashes.view(np.uint64)), len(words) - 1)
-        found = words[at] == hashes.view(np.uint64)
-        out[found] = vectors[at[found]]
-    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    return pa.table({"_part": table["part"], "bucket": table["bucket"],
-                     "answer": pa.array([_packed(out[b:e]) for b, e in zip(begins, ends)], pa.binary())})
-
-
-def _meaning_vectors(found, answers: pa.Table, buckets: int) -> np.ndarray:
-    """The mean of the learned vectors, at unit length, of each text's known words."""
-    words, place = np.unique(found.hashes(), return_inverse=True)
-    order, cuts = by_bucket(words, buckets)
-    vectors = np.zeros((len(words), MEANINGS), np.float32)
-    for bucket, answer in zip(answers["bucket"].to_pylist(), answers["answer"]):
-        rows = order[cuts[bucket]:cuts[bucket + 1]]
-        vectors[rows] = _unpacked(answer.as_py(), len(rows), np.int8)
-    length = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    vectors /= np.maximum(length, 1)[:, None]
-    doc = np.repeat(np.arange(len(found.bounds) - 1), found.counts())
-    out = np.zeros((len(found.bounds) - 1, MEANINGS), np.float32)
-    for at in range(0, len(place), _TOKENS):
+        sums = np.zeros((len(terms), DIMENSIONS), np.int32)
+        for table in bounded(batches, text):
+            add_neighbours(table[text], terms, sums)
+        seen = np.flatnonzero(sums.any(1))
+        for at in range(0, len(seen), _TOKENS):  # a batch of rows
+            some = seen[at:at + _TOKENS]
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums[some].T)], ["place", *names])
+
+    totals = (docs.select(text).mapInArrow(add_up, "place long, " + ", ".join(f"{n} int" for n in names))
+              .groupBy("place").agg(*[F.sum(n).alias(n) for n in names]))
+    most = F.greatest(F.lit(1), *[F.abs(n) for n in names])
+    found = totals.select("place", *[F.round(F.col(n) * 127 / most).cast("byte").alias(n) for n in names]).toArrow()
+    out = np.zeros((len(terms), DIMENSIONS), np.float32)
+    if found.num_rows:
+        out[found["place"].to_numpy()] = np.stack([found[n].to_numpy() for n in names], 1)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1)
+
+
+def _means(bounds: np.ndarray, places: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """The mean of the vectors of each text's known terms."""
+    known = np.flatnonzero(places >= 0)
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[known]
+    out = np.zeros((len(bounds) - 1, DIMENSIONS), np.float32)
+    for at in range(0, len(known), _TOKENS):
         some = doc[at:at + _TOKENS]
         firsts = np.flatnonzero(np.diff(some, prepend=-1))
-        out[some[firsts]] += np.add.reduceat(vectors[place[at:at + _TOKENS]], firsts, axis=0)
-    return out / np.maximum(np.bincount(doc, length[place] > 0, len(out)), 1)[:, None].astype(np.float32)
-
-
-def _with_vectors(docs: DataFrame, text: str, known: DataFrame, buckets: int, finish, schema) -> DataFrame:
-    """``finish(table, vectors)`` of ranges of documents, with a vector for each document."""
-    parts = max(math.ceil(text_size(docs, text) / RANGE_BYTES),
-                int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    plain = [f.name for f in docs.schema.fields if f.dataType.typeName() in ("long", "integer", "string")]
-    dealt = docs.withColumn("_part", F.pmod(F.xxhash64(*plain), F.lit(parts)).cast("int"))
-    index = _index_vectors()
-
-    def ask(table: pa.Table) -> pa.Table:
-        words = np.unique(find_words(table[text]).hashes())
-        order, cuts = by_bucket(words, buckets)
-        return questions(table["_part"][0].as_py(), words[order], cuts)
-
-    def pool(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = find_words(table[text])
-        vectors = np.concatenate([_form_vectors(found, index), _meaning_vectors(found, answers, buckets)], 1)
-        return finish(table.drop_columns("_part"), vectors)
-
-    answers = (dealt.groupBy("_part").applyInArrow(ask, QUESTION).groupBy("bucket").cogroup(known.groupBy("bucket"))
-               .applyInArrow(lambda table, words: _answer(table, words), "_part int, bucket int, answer binary"))
-    return dealt.groupBy("_part").cogroup(answers.groupBy("_part")).applyInArrow(
-        lambda table, found: pool(table, found), schema)
+        out[some[firsts]] += np.add.reduceat(vectors[places[known[at:at + _TOKENS]]], firsts, axis=0)
+    return out / np.maximum(np.bincount(doc, minlength=len(out)), 1)[:, None].astype(np.float32)
 
 
 @dataclass
 class QualityModel:
-    centre: np.ndarray
-    scale: np.ndarray
-    layers: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+    terms: np.ndarray
+    vectors: np.ndarray
+    centre: np.ndarray | None = None
+    scale: np.ndarray | None = None
+    layers: tuple[np.ndarray, ...] = ()
     temperature: float = 1.0
-    words: DataFrame | None = None  # from word_vectors
-    buckets: int = 1
+
+    def document_vectors(self, texts) -> np.ndarray:
+        """The means of the words' and of the forms' vectors, and the logarithm of the number of words."""
+        words = find_words(texts)
+        hashes = words.hashes()
+        return np.concatenate([_means(words.bounds, _places(self.terms, some), self.vectors)
+                               for some in (hashes, _forms(words, hashes))]
+                              + [np.log1p(words.counts())[:, None].astype(np.float32)], 1)
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         w1, b1, w2, b2 = self.layers
@@ -211,11 +155,13 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(vectors) / self.temperature, -30, 30).astype(np.float64)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, decay: float = 1e-3) -> QualityModel:
+def _fit(model: QualityModel, x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, decay: float = 1e-3) -> None:
+    """Fits the network to document vectors ``x`` and labels ``y``."""
     rng = np.random.default_rng(11)
-    model = QualityModel(x.mean(0), x.std(0) + 1e-3, (
+    model.centre, model.scale = x.mean(0), x.std(0) + 1e-3
+    model.layers = (
         rng.normal(0, (2 / x.shape[1]) ** 0.5, (x.shape[1], hidden)).astype(np.float32), np.zeros(hidden, np.float32),
-        rng.normal(0, hidden ** -0.5, (hidden, 1)).astype(np.float32), np.zeros(1, np.float32)))
+        rng.normal(0, hidden ** -0.5, (hidden, 1)).astype(np.float32), np.zeros(1, np.float32))
     z = (x - model.centre) / model.scale
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in model.layers]
     step = 0
@@ -231,35 +177,33 @@ def _fit(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40, decay
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= 0.002 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    return model
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
                         label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel | None:
     """A model of ``label`` (0 or 1), fitted on at most ``rows`` labelled documents.
 
-    The words' vectors come from every text of ``docs``. Of the labelled documents,
+    The terms' vectors come from every text of ``docs``. Of the labelled documents,
     those with the lowest hashed ids are taken, and a fifth of them sets the
     temperature. None if there are no labelled documents."""
-    chosen = (labels.where(F.col(label).isin(0, 1)).select(id_column, F.col(label).cast("double").alias("_label"))
-              .dropDuplicates([id_column]).orderBy(F.xxhash64(id_column)).limit(rows))
+    chosen = (labels.where(F.col(label).isin(0, 1)).select(F.col(id_column).alias("id"), F.col(label).cast("float").alias("y"))
+              .dropDuplicates(["id"]).orderBy(F.xxhash64("id")).limit(rows))
     # The sample's size is bounded by ``rows``.
-    texts = docs.select(id_column, text).join(F.broadcast(chosen), id_column).select(id_column, text, "_label")
-    buckets = bucket_count(docs, text_size(docs, text))
-    known = word_vectors(docs, text, buckets)
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
+    terms = common_terms(docs, text)
+    model = QualityModel(terms, term_vectors(docs, text, terms))
 
-    def keep(table: pa.Table, vectors: np.ndarray) -> pa.Table:
-        return pa.table({"id": table[id_column].cast(pa.string()), "y": table["_label"],
-                         "x": pa.array([v.tobytes() for v in vectors], pa.binary())})
+    def vectors(batches):
+        for table in bounded(batches, "text"):
+            found = pa.array([v.tobytes() for v in model.document_vectors(table["text"])], pa.binary())
+            yield from pa.table({"id": table["id"].cast(pa.string()), "y": table["y"], "x": found}).to_batches()
 
-    found = (written(_with_vectors(texts, text, known, buckets, keep, "id string, y double, x binary"), "labelled-vectors")
-             .toPandas().sort_values(["id", "x"]))
-    if not len(found):
+    found = texts.mapInArrow(vectors, "id string, y float, x binary").toArrow().sort_by([("id", "ascending"), ("x", "ascending")])
+    if not found.num_rows:
         return None
-    x = np.stack([np.frombuffer(v, np.float32) for v in found["x"]])
-    y = found["y"].to_numpy(np.float32)
+    x, y = np.stack([np.frombuffer(v.as_py(), np.float32) for v in found["x"]]), found["y"].to_numpy()
     held = np.arange(len(y)) % 5 == 0 if len(y) >= 10 else np.zeros(len(y), bool)
-    model = replace(_fit(x[~held], y[~held]), words=known, buckets=buckets)
+    _fit(model, x[~held], y[~held])
     if held.any():
         logits = model.logits(x[held])
         loss = lambda t: np.logaddexp(0, np.where(y[held] == 1, -logits, logits) / t).mean()
@@ -271,14 +215,14 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
     """Adds the probability that a document is good, from its text alone.
 
     Null and empty texts get the score of a document without words. Without a
-    model every document scores 0.5."""
+    model every document scores 0.5. Other columns may have any names."""
     docs = docs.drop(name)
     if model is None:
         return docs.withColumn(name, F.lit(0.5))
-    network = replace(model, words=None)
 
-    def score(table: pa.Table, vectors: np.ndarray) -> pa.Table:
-        return table.append_column(name, pa.array(network.scores(vectors), pa.float64()))
+    def score(batches):
+        for table in bounded(batches, text):
+            scores = model.scores(model.document_vectors(table[text]))
+            yield from table.append_column(name, pa.array(scores, pa.float64())).to_batches()
 
-    return _with_vectors(docs, text, model.words, model.buckets, score,
-                         StructType(list(docs.schema.fields)).add(name, DoubleType()))
+    return docs.mapInArrow(score, StructType(list(docs.schema.fields)).add(name, DoubleType()))
