@@ -98,7 +98,7 @@ def test_audit_widens_beams_that_lose_links():
 
 def test_graphs_find_the_links_of_brute_force(spark):
     rng = np.random.default_rng(9)
-    x = np.repeat(rng.normal(size=(1500, 16)), 2, 0) + rng.normal(0, 0.1, (3000, 16))
+    x = np.repeat(rng.normal(size=(3000, 16)), 2, 0) + rng.normal(0, 0.1, (6000, 16))  # more per shard than are searched in full
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9).sum(1) - 1
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")

@@ -10,15 +10,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-NEIGHBOURS = 24
-BUILD_BEAM = 48
-EXACT = 512  # up to so many nodes a layer is searched in full
+NEIGHBOURS = 16  # chosen for a new node, and again when a node has twice as many
+BUILD_BEAM = 32
+EXACT = 1024  # up to so many nodes a layer is searched in full
 _AT_ONCE = 4
 _CELLS = 1 << 24
+_ROWS = 256  # whose candidates are compared with each other at once
 
 
 def _similar(x: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return np.matmul(x[nodes], queries[:, :, None])[:, :, 0]
+    return np.matmul(x.take(nodes, 0), queries[:, :, None])[:, :, 0]
 
 
 def _diverse(x: np.ndarray, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -29,16 +30,19 @@ def _diverse(x: np.ndarray, nodes: np.ndarray, near: np.ndarray) -> np.ndarray:
     nodes, near = np.take_along_axis(nodes, order, 1), np.take_along_axis(near, order, 1)
     rows, width = nodes.shape
     taken = np.zeros((rows, width), bool)
-    count = np.zeros(rows, int)
-    closest = np.full((rows, width), -2.0, np.float32)  # to any chosen neighbour
-    for k in range(width):
-        take = (nodes[:, k] >= 0) & (closest[:, k] < near[:, k]) & (count < NEIGHBOURS)
-        taken[take, k] = True
-        count += take
-        if take.any() and k + 1 < width:
-            closest[take, k + 1:] = np.maximum(closest[take, k + 1:], _similar(x, x[nodes[take, k]], nodes[take, k + 1:]))
+    for low in range(0, rows, _ROWS):
+        vectors = x.take(nodes[low:low + _ROWS], 0)
+        between = np.matmul(vectors, vectors.transpose(0, 2, 1))
+        some, own, chosen = nodes[low:low + _ROWS], near[low:low + _ROWS], taken[low:low + _ROWS]
+        closest = np.full(some.shape, -2.0, np.float32)  # to any chosen neighbour
+        count = np.zeros(len(some), int)
+        for k in range(width):
+            take = (some[:, k] >= 0) & (closest[:, k] < own[:, k]) & (count < NEIGHBOURS)
+            chosen[take, k] = True
+            count += take
+            np.maximum(closest, between[:, k], out=closest, where=take[:, None])
     rank = np.argsort(np.where(taken, 0, np.where(nodes >= 0, 1, 2)), 1, kind="stable")[:, :NEIGHBOURS]
-    out = np.full((rows, NEIGHBOURS), -1, np.int32)
+    out = np.full((rows, 2 * NEIGHBOURS), -1, np.int32)
     out[:, :rank.shape[1]] = np.take_along_axis(nodes, rank, 1)
     return out
 
@@ -96,7 +100,7 @@ def build(x: np.ndarray, seed: int = 0) -> Graph:
     graph = Graph(x, [], order[:sizes[-1]])
     layers: list[np.ndarray] = []
     for size in sizes[::-1][1:] if len(sizes) > 1 else []:
-        layer = np.full((len(x), NEIGHBOURS), -1, np.int32)
+        layer = np.full((len(x), 2 * NEIGHBOURS), -1, np.int32)
         layers.insert(0, layer)
         graph.layers = layers
         done = 0
@@ -129,19 +133,20 @@ def _once(nodes, near):
 
 
 def _link_back(x, layer, new):
-    """Neighbours of new nodes get a link to them, as far as it is among their best."""
-    source, target = np.repeat(new, NEIGHBOURS), layer[new].ravel()
-    source, target = source[target >= 0], target[target >= 0]
+    """Neighbours of new nodes get a link to them; those with too many links keep the best."""
+    links = layer[new]
+    at, place = np.nonzero(links >= 0)
+    source, target = new[at], links[at, place]
     order = np.argsort(target, kind="stable")
     source, target = source[order], target[order]
     nodes, begin, count = np.unique(target, return_index=True, return_counts=True)
-    place = np.arange(len(target)) - np.repeat(begin, count)
-    width = min(int(count.max()) if len(count) else 0, 4 * NEIGHBOURS)
-    keep = place < width
-    wide = np.full((len(nodes), width), -1, np.int32)
-    wide[np.repeat(np.arange(len(nodes)), count)[keep], place[keep]] = source[keep]
-    for low in range(0, len(nodes), 4096):
-        some = nodes[low:low + 4096]
-        both = np.concatenate([layer[some], wide[low:low + 4096]], 1)
-        both, near = _once(both, _similar(x, x[some], both))
-        layer[some] = _diverse(x, both, near)
+    before = (layer[nodes] >= 0).sum(1)
+    width = 2 * NEIGHBOURS
+    wide = np.full((len(nodes), max(width, int((before + count).max(initial=0)))), -1, np.int32)
+    wide[:, :width] = layer[nodes]
+    wide[np.repeat(np.arange(len(nodes)), count), np.repeat(before - begin, count) + np.arange(len(target))] = source
+    full = before + count > width
+    layer[nodes[~full]] = wide[~full, :width]
+    for low in range(0, int(full.sum()), 4096):
+        some, both = nodes[full][low:low + 4096], wide[full][low:low + 4096]
+        layer[some] = _diverse(x, *_once(both, _similar(x, x[some], both)))
