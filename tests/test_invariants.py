@@ -49,5 +49,5 @@ def test_lookup_reads_each_stored_row_once(spark, data_root, scratch):
     store = SnapshotStore(spark, os.path.join(scratch, "buyers"))
     stored = buyers.materialize(store, buyers.product_buyers(t), 0)
     ids = spark.createDataFrame([(1,), (1,), (2,), (10**12,)], "product_id long")
-    got = sorted(r.productID for r in buyers.lookup_buyers(stored, ids).collect())
+    got = sorted(r.productID for r in store.lookup("product_buyers", 0, ids).collect())
     assert got == sorted(r.productID for r in stored.where("productID IN (1, 2)").collect())

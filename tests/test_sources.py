@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook import runs, schemas
 from tillbook.sources.csv import read_staging
 from tillbook.sources.documents import write_documents
-from tillbook.sources.snapshots import SnapshotStore, lookup
+from tillbook.sources.snapshots import SnapshotStore
 
 
 def _write(folder, name, text):
@@ -74,10 +74,11 @@ def test_a_second_materialize_replaces_the_stored_buyers(spark, data_root):
         f for f in looked_up.inputFiles() if "orderline_changes" in f}
 
 
-def test_lookup_bounds_the_scan_by_the_keys(spark, scratch):
+def test_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
     store = SnapshotStore(spark, os.path.join(scratch, "store"))
-    store.write(spark.range(1000), "t", 0, sort_by=["id"])
-    found = lookup(store.read("t", 0), "id", spark.createDataFrame([(7,), (7,), (9,), (2000,)], "k bigint"))
-    assert sorted(r.id for r in found.collect()) == [7, 9]
-    assert "GreaterThanOrEqual(id,7)" in found._jdf.queryExecution().executedPlan().toString()
-    assert lookup(store.read("t", 0), "id", spark.createDataFrame([], "k bigint")).count() == 0
+    store.write_buckets(spark.range(1000), "t", 0, "id")
+    store.commit(0)
+    found = store.lookup("t", 0, spark.createDataFrame([(0,), (0,), (999,), (2000,)], "k bigint"))
+    assert sorted(r.id for r in found.collect()) == [0, 999]
+    assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 3 < len(store.tables(0)["t"]["parts"])
+    assert store.lookup("t", 0, spark.createDataFrame([], "k bigint")).count() == 0

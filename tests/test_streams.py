@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillbook import runs, schemas
 from tillbook.oracle import oracle_queries
@@ -34,15 +35,13 @@ def _deliver(files, folder, upto):
             pq.write_table(part, path)
 
 
-def _run_twice(spark, scratch, source, schema, start):
-    """Runs the stream on the first two files, stops, then resumes on all."""
+def _run_each(spark, scratch, source, schema, start):
+    """Runs the stream anew after each delivery, so that every file is a batch of its own."""
     feed_dir = os.path.join(scratch, "feed")
     files = _split(source, feed_dir, [0.2, 0.5, 0.7])
-    checkpoint = os.path.join(scratch, "checkpoint")
-    _deliver(files, feed_dir, 2)
-    start(stream_feed(spark, feed_dir, None, schema), checkpoint).awaitTermination()
-    _deliver(files, feed_dir, len(files))
-    start(stream_feed(spark, feed_dir, None, schema), checkpoint).awaitTermination()
+    for n in range(1, len(files) + 1):
+        _deliver(files, feed_dir, n)
+        start(stream_feed(spark, feed_dir, None, schema), os.path.join(scratch, "checkpoint")).awaitTermination()
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +55,8 @@ def rows(df):
 
 def test_orderline_and_buyers_stream(spark, folder, scratch):
     t = runs._tables(spark, folder)
-    state = SnapshotStore(spark, os.path.join(scratch, "state"))
-    feeds.seed(state, {"orderline": t.orderline, "product_buyers": buyers.product_buyers(t)})
-    _run_twice(spark, scratch, os.path.join(folder, "orderline_changes.parquet"),
+    state = runs._working_copy(spark, folder, "state", ["orderline"], with_buyers=True)
+    _run_each(spark, scratch, os.path.join(folder, "orderline_changes.parquet"),
                schemas.ORDERLINE_CHANGES,
                lambda s, cp: feeds.maintain_buyers(s, state, cp, t))
     version = state.latest()[0]
@@ -72,21 +70,56 @@ def test_orderline_and_buyers_stream(spark, folder, scratch):
 
 def test_price_history_stream(spark, folder, scratch):
     t = runs._tables(spark, folder)
-    state = SnapshotStore(spark, os.path.join(scratch, "state"))
-    feeds.seed(state, {"product": t.product, "price_history": t.price_history}, meta={"last_id": 0})
-    _run_twice(spark, scratch, os.path.join(folder, "price_updates.parquet"),
+    state = runs._working_copy(spark, folder, "state", ["product", "price_history"])
+    _run_each(spark, scratch, os.path.join(folder, "price_updates.parquet"),
                schemas.PRICE_UPDATES, lambda s, cp: feeds.audit_prices(s, state, cp))
     updates = read_price_updates(spark, folder)
-    history = feeds.appended(state, "price_history", schemas.PRICE_HISTORY)
+    history = state.read("price_history", state.latest()[0])
     assert rows(history) == rows(changes.price_history(t.product, updates))
     product = state.read("product", state.latest()[0])
     assert rows(product) == rows(changes.apply_price_updates(t.product, updates))
 
 
+def test_a_batch_writes_only_the_buckets_it_touches(spark, folder):
+    t = runs._tables(spark, folder)
+    state = runs._working_copy(spark, folder, "state", ["orderline"], with_buyers=True)
+    line = t.orderline.where("product_id > 1").orderBy("order_id", "product_id").first()
+    # Made-up change: the line is deleted.
+    change = spark.createDataFrame([(1, "delete", line.order_id, line.product_id, None, None)], schemas.ORDERLINE_CHANGES)
+    feeds.buyers_handler(state, t)(change, 0)
+    for table in ("orderline", "product_buyers"):
+        before, after = state.tables(0)[table]["parts"], state.tables(1)[table]["parts"]
+        assert len(before) > 1 and [b for b in before if before[b] != after[b]] == [b for b in after if "v=1/" in after[b]]
+        assert sum("v=1/" in p and state.root in p for p in after.values()) == 1
+    want_buyers, want_lines = changes.buyers_refresh(buyers.product_buyers(t), t, change)
+    assert rows(state.read("orderline", 1)) == rows(want_lines) and rows(state.read("product_buyers", 1)) == rows(want_buyers)
+    # Versions that are no longer needed go, with the parts that only they use.
+    feeds.buyers_handler(state, t)(change.withColumn("seq", F.lit(2).cast("long")).withColumn("op", F.lit("insert")), 1)
+    kept = {v: rows(state.read("orderline", v)) for v in (1, 2)}
+    assert state.remove_old(2) == [0] and state.remove_old(2) == [] and state.versions() == [1, 2]
+    assert {v: rows(state.read("orderline", v)) for v in (1, 2)} == kept
+    assert state.remove_old(1) == [1] and rows(state.read("orderline", 2)) == kept[2]
+    assert rows(runs._tables(spark, folder).orderline) == rows(t.orderline)
+
+
+def test_price_history_is_appended_once(spark, folder):
+    logged = rows(runs.run_price_history(spark, folder))
+    assert rows(runs.run_price_history(spark, folder)) == logged
+    other = SnapshotStore(spark, runs.published_store(spark, folder).root)  # a second reader
+    assert rows(other.read("price_history", other.latest()[0])) == logged and len(logged) > 0
+    # A later feed, made up for the test: the earlier rows stay.
+    store, (prev, meta) = other, other.latest()
+    product = store.read("product", prev).where("currentPrice > 1").first()
+    update = spark.createDataFrame([(10**9, product.id, None, None)], schemas.PRICE_UPDATES).withColumn(
+        "newPrice", F.lit(1).cast("decimal(6,2)"))
+    feeds.append_history(store, prev, prev + 1, update)
+    more = rows(store.read("price_history", prev + 1)) - logged
+    assert [(r[0], r[1], r[4]) for r in more] == [(len(logged) + 1, product.currentPrice, product.id)]
+
+
 def test_replayed_batch_overwrites_itself(spark, folder, scratch):
     t = runs._tables(spark, folder)
-    state = SnapshotStore(spark, os.path.join(scratch, "state"))
-    feeds.seed(state, {"product": t.product, "price_history": t.price_history}, meta={"last_id": 0})
+    state = runs._working_copy(spark, folder, "state", ["product", "price_history"])
     handle = feeds.history_handler(state)
     updates = read_price_updates(spark, folder)
     first = updates.where("seq % 2 = 0")
@@ -96,7 +129,7 @@ def test_replayed_batch_overwrites_itself(spark, folder, scratch):
     assert (rows(state.read("price_history", 1)), state.latest()[1]) == once
     assert [v for v, _ in state.commits()] == [0, 1]
     handle(updates, 1)
-    history = feeds.appended(state, "price_history", schemas.PRICE_HISTORY)
+    history = state.read("price_history", state.latest()[0])
     ids = sorted(r.id for r in history.collect())
     assert ids == list(range(1, len(ids) + 1))
 
@@ -104,7 +137,7 @@ def test_replayed_batch_overwrites_itself(spark, folder, scratch):
 def test_units_per_hour_stream(spark, folder, scratch):
     state = SnapshotStore(spark, os.path.join(scratch, "state"))
     feeds.seed_units_per_hour(spark, state)
-    _run_twice(spark, scratch, os.path.join(folder, "orderline_changes.parquet"),
+    _run_each(spark, scratch, os.path.join(folder, "orderline_changes.parquet"),
                schemas.ORDERLINE_CHANGES, lambda s, cp: feeds.units_per_hour(s, state, cp))
     got = Counter((r.hour_start.isoformat(), r.changes, r.units)
                   for r in feeds.hours_so_far(state).collect())
@@ -116,7 +149,7 @@ def test_units_per_hour_stream(spark, folder, scratch):
     want = Counter((r[0].isoformat(), r[1], r[2])
                    for r in con.execute(oracle_queries()["units_per_hour_stream"]).fetchall())
     assert got == want
-    assert feeds.appended(state, "hours", feeds.HOURS_SCHEMA).count() > 0
+    assert feeds.hours_so_far(state, include_pending=False).count() > 0
 
 
 def test_a_feed_of_several_part_files_is_read_whole(spark, data_root, scratch):

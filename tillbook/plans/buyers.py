@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook import schemas
 from tillbook.functions import buyer_label, ordered_distinct_concat
 from tillbook.plans.load import Tables
-from tillbook.sources.snapshots import SnapshotStore, lookup
+from tillbook.sources.snapshots import SnapshotStore
 
 VIEW_NAME = "product_buyers"
 
@@ -57,13 +56,8 @@ def register_view(df: DataFrame, name: str = VIEW_NAME) -> DataFrame:
 
 def materialize(store: SnapshotStore, df: DataFrame, version: int,
                 table: str = "product_buyers") -> DataFrame:
-    """Stores ``df`` as a new version of ``table``, laid out in productID
-    ranges and sorted, and returns the stored rows read back."""
-    store.write(df, table, version, sort_by=["productID"])
+    """Stores ``df`` as a new version of ``table``, laid out in buckets of
+    productID and sorted, and returns the stored rows read back."""
+    store.write_buckets(df, table, version, "productID")
     store.commit(version, {"kind": "materialize", "table": table})
-    return store.read(table, version, schemas.PRODUCT_BUYERS)
-
-
-def lookup_buyers(stored: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """Stored buyers rows for a batch of product ids (one column)."""
-    return lookup(stored, "productID", product_ids)
+    return store.read(table, version)

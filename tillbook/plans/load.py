@@ -34,7 +34,8 @@ from tillbook.sources.csv import read_staging
 from tillbook.sources.raw import RawTables
 from tillbook.sources.snapshots import SnapshotStore, conform
 
-QUARANTINE_SCHEMA = "table_name string, key_text string, rule string, rows bigint"
+# Tables stored in buckets, so that a change rewrites only those of the products it names.
+BUCKET_KEYS = {"product": "id", "orderline": "product_id"}
 
 
 @dataclass
@@ -489,45 +490,46 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
     for df in cached:
         df.persist(StorageLevel.MEMORY_AND_DISK)
 
-    def save(df, table, sort_by=None):
-        store.write(df, table, version, sort_by=sort_by)
-        return store.read(table, version, schemas.TABLE_SCHEMAS.get(table))
-
-    # Independent writes run as concurrent Spark jobs; children start once
-    # their parents are stored.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        city, q_city = keep_city(loaded)
-        product, q_product = keep_products(loaded)
-        city_job = pool.submit(save, city, "city")
-        product_job = pool.submit(save, product, "product")
-        history_job = pool.submit(save, empty_price_history(spark), "price_history")
-        customer, q_customer = keep_customers(loaded, city_job.result())
-        customer = save(customer, "customer")
-        order, q_order = keep_orders(loaded, customer)
-        order = save(order, "order")
-        product = product_job.result()
-        orderline, q_line = keep_orderlines(loaded, order, product)
-        line_job = pool.submit(save, orderline, "orderline")
-        set_aside = summarize_set_aside([q_city, q_customer, q_product, q_order, q_line])
-        quarantine_job = pool.submit(store.write, set_aside, "quarantine", version)
-        stored = {"city": store.read("city", version, schemas.CITY), "customer": customer,
-                  "product": product, "order": order, "orderline": line_job.result(),
-                  "price_history": history_job.result()}
-        quarantine_job.result()
-        names = list(stored)
-        counts = dict(zip(names, pool.map(lambda n: stored[n].count(), names)))
-    store.commit(version, {"kind": "full_reload", "row_counts": counts})
-    for df in cached:
-        df.unpersist()
+    def save(df, table):
+        if table in BUCKET_KEYS:
+            store.write_buckets(df, table, version, BUCKET_KEYS[table])
+        else:
+            store.write(df, table, version)
+        return store.read(table, version)
+
+    try:
+        # Independent writes run as concurrent Spark jobs; children start once
+        # their parents are stored.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            city, q_city = keep_city(loaded)
+            product, q_product = keep_products(loaded)
+            city_job = pool.submit(save, city, "city")
+            product_job = pool.submit(save, product, "product")
+            history_job = pool.submit(save, empty_price_history(spark), "price_history")
+            customer, q_customer = keep_customers(loaded, city_job.result())
+            customer = save(customer, "customer")
+            order, q_order = keep_orders(loaded, customer)
+            order = save(order, "order")
+            product = product_job.result()
+            orderline, q_line = keep_orderlines(loaded, order, product)
+            line_job = pool.submit(save, orderline, "orderline")
+            set_aside = summarize_set_aside([q_city, q_customer, q_product, q_order, q_line])
+            quarantine_job = pool.submit(store.write, set_aside, "quarantine", version)
+            stored = {"city": city_job.result(), "customer": customer, "product": product, "order": order,
+                      "orderline": line_job.result(), "price_history": history_job.result()}
+            quarantine_job.result()
+            names = list(stored)
+            counts = dict(zip(names, pool.map(lambda n: stored[n].count(), names)))
+        store.commit(version, {"kind": "full_reload", "row_counts": counts})
+    finally:
+        for df in cached:
+            df.unpersist()
     return counts
 
 
 def snapshot_tables(store: SnapshotStore, version: int) -> Tables:
     """The six tables of one snapshot version."""
-    def read(t):
-        return store.read(t, version, schemas.TABLE_SCHEMAS[t])
-    return Tables(read("city"), read("customer"), read("product"), read("order"),
-                  read("orderline"), read("price_history"))
+    return Tables(*[store.read(t, version) for t in ("city", "customer", "product", "order", "orderline", "price_history")])
 
 
 def current_tables(store: SnapshotStore) -> Tables:

@@ -19,7 +19,7 @@ from tillbook.plans import approximate, buyers, changes, customers, documents, f
 from tillbook.plans import quality, recommend, sales
 from tillbook.sources import raw as rawsrc
 from tillbook.sources.documents import read_documents, write_documents
-from tillbook.sources.snapshots import SnapshotStore, conform
+from tillbook.sources.snapshots import SnapshotStore
 from tillbook.sources.workspace import new_folder
 from tillbook.streaming import feeds
 
@@ -160,29 +160,38 @@ def run_materialize_product_buyers(spark, data_dir):
 
 
 def _stored_buyers(spark, data_dir):
-    """The newest stored buyers table, stored first if it never was."""
+    """The store and version of the newest buyers table, stored first if it never was."""
     store = _buyers_store(spark, data_dir)
-    versions = store.versions()
-    if not versions:
-        return run_materialize_product_buyers(spark, data_dir)
-    return store.read("product_buyers", versions[-1], schemas.PRODUCT_BUYERS)
+    if not store.versions():
+        run_materialize_product_buyers(spark, data_dir)
+    return store, store.versions()[-1]
 
 
 def run_product_buyers_lookup(spark, data_dir):
     """Rows of the stored buyers table for the products the order-line feed names."""
     ids = rawsrc.read_orderline_changes(spark, data_dir).select("product_id")
-    return buyers.lookup_buyers(_stored_buyers(spark, data_dir), ids)
+    store, version = _stored_buyers(spark, data_dir)
+    return store.lookup("product_buyers", version, ids)
+
+
+def _working_copy(spark, data_dir, label, names=None, with_buyers=False) -> SnapshotStore:
+    """A new store whose version 0 is the published tables, and the stored buyers,
+    named without copying them. Jobs that change tables change it there, so that
+    every job starts from what the full reload published."""
+    store = _new_store(spark, label)
+    if with_buyers:
+        store.adopt(*_stored_buyers(spark, data_dir), ["product_buyers"])
+    feeds.start(store, published_store(spark, data_dir), 0, names or schemas.TABLE_ORDER)
+    return store
 
 
 def _buyers_refresh(spark, data_dir, op):
-    refreshed, lines = changes.buyers_refresh(
-        _stored_buyers(spark, data_dir), _tables(spark, data_dir),
-        rawsrc.read_orderline_changes(spark, data_dir), op)
-    store = _new_store(spark, "buyers-refresh")
-    store.write(lines, "orderline", 0)
-    store.write(refreshed, "product_buyers", 0, sort_by=["productID"])
-    store.commit(0, {"kind": f"buyers_refresh:{op or 'all'}"})
-    return store.read("product_buyers", 0, schemas.PRODUCT_BUYERS)
+    t = _tables(spark, data_dir)
+    store = _working_copy(spark, data_dir, "buyers-refresh", with_buyers=True)
+    kept = changes.kept_line_changes(rawsrc.read_orderline_changes(spark, data_dir), t.order, t.product, op)
+    feeds.refresh_stored_buyers(store, 0, 1, kept, t)
+    store.commit(1, {"kind": f"buyers_refresh:{op or 'all'}"}, since=0)
+    return store.read("product_buyers", 1)
 
 
 def run_buyers_refresh_batch(spark, data_dir):
@@ -267,23 +276,21 @@ def run_printed_addresses(spark, data_dir):
 # ---------------------------------------------------------------- changes
 
 def run_apply_orderline_changes(spark, data_dir):
-    """Writes the changed Orderline as a new snapshot and reads it back."""
+    """Writes the buckets of Orderline that the feed changes and reads the table back."""
     t = _tables(spark, data_dir)
-    store = _new_store(spark, "lines")
-    lines = changes.apply_orderline_changes(t, rawsrc.read_orderline_changes(spark, data_dir))
-    store.write(lines, "orderline", 0)
-    store.commit(0, {"kind": "orderline_changes"})
-    return store.read("orderline", 0, schemas.ORDERLINE)
+    store = _working_copy(spark, data_dir, "lines")
+    kept = changes.kept_line_changes(rawsrc.read_orderline_changes(spark, data_dir), t.order, t.product)
+    feeds.apply_to_lines(store, 0, 1, kept)
+    store.commit(1, {"kind": "orderline_changes"}, since=0)
+    return store.read("orderline", 1)
 
 
 def run_apply_price_updates(spark, data_dir):
-    """Writes the updated Product as a new snapshot and reads it back."""
-    t = _tables(spark, data_dir)
-    store = _new_store(spark, "prices")
-    product = changes.apply_price_updates(t.product, rawsrc.read_price_updates(spark, data_dir))
-    store.write(product, "product", 0)
-    store.commit(0, {"kind": "price_updates"})
-    return store.read("product", 0, schemas.PRODUCT)
+    """Writes the buckets of Product that the feed changes and reads the table back."""
+    store = _working_copy(spark, data_dir, "prices")
+    feeds.apply_to_prices(store, 0, 1, rawsrc.read_price_updates(spark, data_dir))
+    store.commit(1, {"kind": "price_updates"}, since=0)
+    return store.read("product", 1)
 
 
 def _history(spark, data_dir):
@@ -292,15 +299,19 @@ def _history(spark, data_dir):
 
 
 def run_price_history(spark, data_dir):
-    """Logs price changes and appends them to PriceHistory: only the new rows
-    are written, in a folder of their own, and read with the published ones."""
-    t = _tables(spark, data_dir)
-    store = _new_store(spark, "history")
-    last_id = t.price_history.agg(F.max("id")).first()[0] or 0
-    log = changes.price_history(t.product, rawsrc.read_price_updates(spark, data_dir), last_id)
-    store.write(conform(log, schemas.PRICE_HISTORY), "price_history", 0)
-    store.commit(0, {"kind": "price_history"})
-    return t.price_history.unionByName(store.read("price_history", 0, schemas.PRICE_HISTORY))
+    """Logs price changes and appends them to the published PriceHistory.
+
+    The commit records the last update logged, so that a second run on the same
+    feed appends nothing."""
+    store = published_store(spark, data_dir)
+    with _PUBLISHING:
+        prev, meta = store.latest()
+        updates = rawsrc.read_price_updates(spark, data_dir).where(F.col("seq") > meta.get("logged_seq", feeds.NO_SEQ))
+        last = updates.agg(F.max("seq")).first()[0]
+        if last is not None:
+            last_id = feeds.append_history(store, prev, prev + 1, updates)
+            store.commit(prev + 1, {**meta, "kind": "price_history", "logged_seq": last, "last_id": last_id}, since=prev)
+        return store.read("price_history", store.latest()[0])
 
 
 def run_price_as_of(spark, data_dir):
@@ -329,46 +340,35 @@ def _stream(spark, data_dir, name, schema):
 
 def run_orderline_upsert_stream(spark, data_dir):
     t = _tables(spark, data_dir)
-    store = SnapshotStore(spark, new_folder(spark, "upsert-stream"))
-    feeds.seed(store, {"orderline": t.orderline})
-    q = feeds.maintain_orderline(_stream(spark, data_dir, "orderline_changes",
-                                         schemas.ORDERLINE_CHANGES),
+    store = _working_copy(spark, data_dir, "upsert-stream", ["orderline"])
+    q = feeds.maintain_orderline(_stream(spark, data_dir, "orderline_changes", schemas.ORDERLINE_CHANGES),
                                  store, new_folder(spark, "checkpoint"), t.order, t.product)
     q.awaitTermination()
-    return store.read("orderline", store.latest()[0], schemas.ORDERLINE)
+    return store.read("orderline", store.latest()[0])
 
 
 def run_buyers_refresh_stream(spark, data_dir):
-    t = _tables(spark, data_dir)
-    state = SnapshotStore(spark, new_folder(spark, "buyers-state"))
-    feeds.seed(state, {"orderline": t.orderline, "product_buyers": _stored_buyers(spark, data_dir)},
-               sort_by={"product_buyers": ["productID"]})
-    q = feeds.maintain_buyers(_stream(spark, data_dir, "orderline_changes",
-                                      schemas.ORDERLINE_CHANGES),
-                              state, new_folder(spark, "checkpoint"), t)
+    store = _working_copy(spark, data_dir, "buyers-stream", ["orderline"], with_buyers=True)
+    q = feeds.maintain_buyers(_stream(spark, data_dir, "orderline_changes", schemas.ORDERLINE_CHANGES),
+                              store, new_folder(spark, "checkpoint"), _tables(spark, data_dir))
     q.awaitTermination()
-    return state.read("product_buyers", state.latest()[0], schemas.PRODUCT_BUYERS)
+    return store.read("product_buyers", store.latest()[0])
 
 
 def run_current_price_stream(spark, data_dir):
-    t = _tables(spark, data_dir)
-    store = SnapshotStore(spark, new_folder(spark, "price-stream"))
-    feeds.seed(store, {"product": t.product})
+    store = _working_copy(spark, data_dir, "price-stream", ["product"])
     q = feeds.maintain_prices(_stream(spark, data_dir, "price_updates", schemas.PRICE_UPDATES),
                               store, new_folder(spark, "checkpoint"))
     q.awaitTermination()
-    return store.read("product", store.latest()[0], schemas.PRODUCT)
+    return store.read("product", store.latest()[0])
 
 
 def run_price_history_stream(spark, data_dir):
-    t = _tables(spark, data_dir)
-    store = SnapshotStore(spark, new_folder(spark, "history-stream"))
-    feeds.seed(store, {"product": t.product, "price_history": t.price_history},
-               meta={"last_id": 0})
+    store = _working_copy(spark, data_dir, "history-stream", ["product", "price_history"])
     q = feeds.audit_prices(_stream(spark, data_dir, "price_updates", schemas.PRICE_UPDATES),
                            store, new_folder(spark, "checkpoint"))
     q.awaitTermination()
-    return feeds.appended(store, "price_history", schemas.PRICE_HISTORY)
+    return store.read("price_history", store.latest()[0])
 
 
 def run_units_per_hour_stream(spark, data_dir):
