@@ -13,7 +13,7 @@ from tillbook import runs
 from tillbook.oracle import oracle_queries
 
 TABLES = ["raw_customers", "raw_products", "raw_orders", "raw_orderlines",
-          "orderline_changes", "price_updates"]
+          "orderline_changes", "price_updates", "customer_updates", "order_updates"]
 ORACLES = oracle_queries()
 NAMES = sorted(n for n in ORACLES if hasattr(runs, f"run_{n}"))
 

@@ -42,6 +42,25 @@ def update_by_key(target: DataFrame, updates: DataFrame, key: str, update_key: s
     return joined.select(*cols)
 
 
+def update_columns(target: DataFrame, updates: DataFrame, key: str, update_key: str, columns) -> DataFrame:
+    """Replaces several columns on rows of ``target`` that have an update; see ``update_by_key``."""
+    new = updates.select(F.col(update_key).alias("_ukey"), F.struct(*columns).alias("_new"))
+    joined = target.join(new, target[key] == new["_ukey"], "left")
+    return joined.select(*[F.when(F.col("_new").isNotNull(), F.col("_new")[c]).otherwise(target[c]).alias(c)
+                           if c in columns else target[c] for c in target.columns])
+
+
+def compare_rows(before: DataFrame, after: DataFrame, keys) -> DataFrame:
+    """One row: how many keys were ``added``, ``changed`` and ``removed``. Two nulls are equal."""
+    def packed(df, name):
+        return df.select(*keys, F.struct(*[F.col(c) for c in sorted(df.columns)]).alias(name))
+    both = packed(before, "old").join(packed(after, "new"), list(keys), "full")
+    old, new = F.col("old"), F.col("new")
+    return both.agg(F.count_if(old.isNull()).alias("added"),
+                    F.count_if(old.isNotNull() & new.isNotNull() & ~old.eqNullSafe(new)).alias("changed"),
+                    F.count_if(new.isNull()).alias("removed"))
+
+
 def apply_upserts(table: DataFrame, last: DataFrame, keys, op_col: str, insert_op: str,
                   value_cols) -> DataFrame:
     """Applies the last change per key: an insert leaves one row carrying its

@@ -13,7 +13,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.changes import apply_upserts, dedupe_feed, last_change, update_by_key
+from tillbook.operators.asof import value_in_force
+from tillbook.operators.changes import apply_upserts, dedupe_feed, last_change, restrict, update_by_key, update_columns
 from tillbook.operators.numbering import DEFAULT_WIDTH, number_by_order, previous_in_group
 from tillbook.plans.buyers import buyer_lists
 from tillbook.plans.documents import product_documents
@@ -58,6 +59,20 @@ def apply_price_updates(product: DataFrame, updates: DataFrame) -> DataFrame:
     return update_by_key(product, last, "id", "product_id", "currentPrice", "newPrice")
 
 
+def rename_customers(customer: DataFrame, updates: DataFrame) -> DataFrame:
+    """Customer with both names from each customer's update with the largest ``seq``, NULL included."""
+    names = ["firstName", "lastName"]
+    return update_columns(customer, last_change(dedupe_feed(updates), ["customer_id"], "seq", names), "id", "customer_id", names)
+
+
+def reassign_orders(order: DataFrame, updates: DataFrame, customer: DataFrame) -> DataFrame:
+    """Order with the owner from each order's update with the largest ``seq``: a published customer or nobody."""
+    known = customer.select(F.col("id").alias("customer_id"))
+    kept = dedupe_feed(updates)
+    kept = restrict(kept, known, "customer_id").unionByName(kept.where(F.col("customer_id").isNull()))
+    return update_columns(order, last_change(kept, ["order_id"], "seq", ["customer_id"]), "id", "order_id", ["customer_id"])
+
+
 def price_history(product: DataFrame, updates: DataFrame, start_id: int = 0,
                   width: int = DEFAULT_WIDTH) -> DataFrame:
     """One log row per update that moves a product's price from one non-NULL
@@ -120,10 +135,9 @@ def refreshed_product_documents(t: Tables, changes: DataFrame):
     return product_documents(after, products), lines
 
 
-def merge_documents(previous: DataFrame, refreshed: DataFrame, id_col: str) -> DataFrame:
-    """A full export: the previous documents of untouched ids plus the
-    refreshed ones."""
-    return previous.join(refreshed.select(id_col), id_col, "left_anti").unionByName(refreshed)
+def current_documents(exported: DataFrame, refreshed: DataFrame, id_col: str) -> DataFrame:
+    """What readers of an export see after a refresh: the refreshed documents in place of the earlier ones."""
+    return exported.join(refreshed.select(id_col), id_col, "left_anti").unionByName(refreshed)
 
 
 def price_as_of(product: DataFrame, updates: DataFrame, instant: str) -> DataFrame:
@@ -179,3 +193,34 @@ def price_changes_by_month(history: DataFrame) -> DataFrame:
                  F.min_by("oldPrice", "id").alias("first_price"),
                  F.max_by("newPrice", "id").alias("last_price"))
             .withColumn("net_change", (F.col("last_price") - F.col("first_price")).cast("decimal(7,2)")))
+
+
+def revenue_at_sale_price(t: Tables, line_changes: DataFrame, price_updates: DataFrame) -> DataFrame:
+    """Per product, what the lines added since the load earned at the price in
+    force when they were rung up, and what they would earn at today's price.
+
+    A line counts if its last change is an insert. Lines without a price or a
+    quantity add nothing to a revenue, which is NULL if no line is left."""
+    kept = kept_line_changes(line_changes, t.order, t.product)
+    lines = last_change(kept, LINE_KEYS, "seq", ["op", "quantity", "ts"]).where("op = 'insert'")
+    sold = value_in_force(lines, kept_price_updates(price_updates, t.product), "product_id", "newPrice", "_set")
+    today = apply_price_updates(t.product, price_updates).select("id", F.col("currentPrice").alias("_today"))
+    loaded = t.product.select(F.col("id").alias("product_id"), F.col("currentPrice").alias("_loaded"))
+    then = F.when(F.col("_set").isNotNull(), F.col("_set")["value"]).otherwise(F.col("_loaded"))
+    priced = sold.join(loaded, "product_id").withColumn("_then", then)
+    units = (priced.groupBy("product_id")
+             .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+                  F.sum(F.col("_then") * F.col("quantity")).cast("decimal(38,2)").alias("revenue_then"),
+                  F.sum("quantity").alias("_known")))
+    # Today's price is one per product, so it multiplies the units instead of every line.
+    return units.join(today, F.col("product_id") == F.col("id")).select(
+        "product_id", "lines", "units", "revenue_then",
+        (F.col("_known") * F.col("_today")).cast("decimal(38,2)").alias("revenue_now"))
+
+
+def buyers_drift(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Products whose stored buyers differ from a full recomputation."""
+    now = current.select(F.col("productID").alias("_id"), F.col("customers").alias("current_customers"))
+    return (stored.join(now, F.col("productID") == F.col("_id"))
+            .where(~F.col("customers").eqNullSafe(F.col("current_customers")))
+            .select("productID", F.col("customers").alias("stored_customers"), "current_customers"))

@@ -42,20 +42,22 @@ def _similarity(a, b):
         1 - F.levenshtein(a, b).cast("double") / longest)
 
 
-def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
+def fuzzy_customer_match(t: Tables, min_score: float = 0.6, min_name: float = 0.7) -> DataFrame:
     """Customer records that are likely the same person.
 
     Records are linked when they agree on a normalized signature that is
     blind to case, spacing and common typos: the sound (Soundex) of the first
     name together with the email without case, spaces or dots in its local
     part; with the sound of the last name and the birthdate; or with the sound
-    of the last name, the zip and the normalized street address. So members of
-    one household with different first names are kept apart. Linked records
+    of the last name, the zip and the normalized street address. A fourth
+    signature, of email, last name and birthdate, leaves out the first name,
+    whose sound depends on its first letter. Linked records
     are grouped transitively, and each member is then scored by edit
     similarity of name, email and address against the first record of its
     group whose birthdate does not contradict its own (one comparison per
     member, never all pairs). Returns members other than the first with
-    ``score`` at least ``min_score``: ``customer_id, match_id,
+    ``score`` at least ``min_score`` and names alike by ``min_name``, so that
+    twins and others of one household are kept apart: ``customer_id, match_id,
     name_similarity, email_similarity, address_similarity, score``.
     """
     c = t.customer.select(
@@ -79,6 +81,10 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
                F.concat(F.lit("a:"), first, F.lit("|"), F.col("zip").cast("string"), F.lit("|"),
                         F.soundex("lastName"), F.lit("|"), F.col("_addr"))),
     ]
+    # Without the first name, for typos in its first letter; members whose names differ are told apart below.
+    sigs.append(F.when(F.col("_email").contains("@") & F.col("birthdate").isNotNull() & F.col("lastName").isNotNull(),
+                       F.concat(F.lit("b:"), local, F.lit("@"), domain, F.lit("|"), F.soundex("lastName"),
+                                F.lit("|"), F.col("birthdate").cast("string"))))
     links = (c.select("id", F.explode(F.array(*sigs)).alias("link"))
              .where(F.col("link").isNotNull()))
     shared = links.groupBy("link").agg(F.count_distinct("id").alias("n")).where(F.col("n") > 1)
@@ -103,7 +109,7 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6) -> DataFrame:
     known = sum(F.when(F.col(p).isNotNull(), 1).otherwise(0) for p in parts)
     total = sum(F.coalesce(F.col(p), F.lit(0.0)) for p in parts)
     return (scored.withColumn("score", F.when(known > 0, total / known))
-            .where(F.col("score") >= min_score))
+            .where((F.col("score") >= min_score) & (F.coalesce("name_similarity", F.lit(1.0)) >= min_name)))
 
 
 # Segment rules on recency (R), frequency (F) and monetary (M) scores of 1-5,
@@ -130,10 +136,10 @@ def customer_segments(t: Tables) -> DataFrame:
     with bounded memory.
     """
     s = customer_order_summary(t)
-    ref = t.order.agg(F.max("datePlaced")).first()[0]
+    ref = F.lit(t.order.agg(F.max("datePlaced")).first()[0]).cast("date")  # null when no order has a date
     buyers = (s.where(F.col("last_order").isNotNull())
               .select("customer_id",
-                      (F.datediff(F.lit(ref), "last_order") + 1).alias("recency_days"),
+                      (F.datediff(ref, "last_order") + 1).alias("recency_days"),
                       F.col("orders").alias("frequency"),
                       F.coalesce("total", F.lit(0)).cast("double").alias("monetary")))
     probs = [0.2, 0.4, 0.6, 0.8]
@@ -143,7 +149,8 @@ def customer_segments(t: Tables) -> DataFrame:
         F.percentile_approx("monetary", probs, 10000).alias("m")).first()
 
     def score(col, bounds, higher_is_better=True):
-        n = sum(F.when(F.col(col) > F.lit(b), 1).otherwise(0) for b in bounds)
+        n = sum(F.when(F.col(col) > F.lit(b), 1).otherwise(0) for b in bounds or [])
+        n = F.lit(0) + n
         return (F.lit(1) + n) if higher_is_better else (F.lit(5) - n)
 
     scored = buyers.select(

@@ -34,8 +34,8 @@ from tillbook.sources.csv import read_staging
 from tillbook.sources.raw import RawTables
 from tillbook.sources.snapshots import SnapshotStore, conform
 
-# Tables stored in buckets, so that a change rewrites only those of the products it names.
-BUCKET_KEYS = {"product": "id", "orderline": "product_id"}
+# Tables stored in buckets of a key, so that a change rewrites only those it names.
+BUCKET_KEYS = {"customer": "id", "order": "id", "product": "id", "orderline": "product_id"}
 
 
 @dataclass

@@ -272,3 +272,26 @@ def monthly_cohort_retention(t: Tables) -> DataFrame:
             .groupBy("cohort", since.cast("int").alias("months_since"))
             .agg(F.count(F.lit(1)).alias("active"))
             .join(sizes, "cohort"))
+
+
+def sales_facts(t: Tables) -> DataFrame:
+    """One row per order line with its order, customer, place and product.
+
+    No line is lost: without a customer or a zip, the columns that depend on it
+    are NULL. ``amount`` is the quantity at the current price."""
+    orders = t.order.select(F.col("id").alias("order_id"), "datePlaced", "dateShipped", "customer_id")
+    places = t.customer.select(F.col("id").alias("customer_id"), "zip").join(t.city, "zip", "left")
+    products = t.product.select(F.col("id").alias("product_id"), F.col("name").alias("productName"), "currentPrice")
+    return (t.orderline.join(orders, "order_id", "left").join(places, "customer_id", "left").join(products, "product_id", "left")
+            .select("order_id", "product_id", "quantity", "datePlaced", "dateShipped", "customer_id", "zip", "city", "state",
+                    "productName", "currentPrice", (F.col("currentPrice") * F.col("quantity")).cast("decimal(17,2)").alias("amount")))
+
+
+def write_by_month(facts: DataFrame, path: str) -> DataFrame:
+    """Stores ``facts`` in a folder per month of datePlaced and reads them back with the column ``month``.
+
+    Lines without a date have a folder of their own. A month with very many rows,
+    dated or not, is split over several files."""
+    (facts.withColumn("month", F.date_format("datePlaced", "yyyy-MM")).hint("rebalance", "month")
+     .write.partitionBy("month").parquet(path))
+    return facts.sparkSession.read.schema(facts.withColumn("month", F.lit("")).schema).parquet(path)

@@ -14,7 +14,7 @@ lc AS (SELECT _rn, ID AS raw_key,
     CASE WHEN ID IS NULL THEN (SELECT cust FROM max_ids) + row_number() OVER (PARTITION BY ID IS NULL ORDER BY _rn)
          ELSE (CASE WHEN regexp_full_match(ID, '[0-9]+') THEN TRY_CAST(ID AS BIGINT) END) END AS id,
     FN AS firstName, LN AS lastName, EM AS email, S1 AS address1, S2 AS address2,
-    CAST(NULL AS VARCHAR) AS phone, (CASE WHEN BD IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(BD, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(BD, chr(45), 1) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(45), 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(45), 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, chr(45), 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, chr(45), 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, chr(45), 1) AS INTEGER), CAST(split_part(BD, chr(45), 2) AS INTEGER), CAST(split_part(BD, chr(45), 3) AS INTEGER)) END) WHEN regexp_full_match(BD, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(BD, chr(47), 3) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(47), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, chr(47), 2) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(47), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, chr(47), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, chr(47), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, chr(47), 3) AS INTEGER), CAST(split_part(BD, chr(47), 1) AS INTEGER), CAST(split_part(BD, chr(47), 2) AS INTEGER)) END) WHEN regexp_full_match(BD, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(BD, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(45), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, chr(45), 2) AS INTEGER) >= 1 AND CAST(split_part(BD, chr(45), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, chr(45), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, chr(45), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, chr(45), 3) AS INTEGER), CAST(split_part(BD, chr(45), 1) AS INTEGER), CAST(split_part(BD, chr(45), 2) AS INTEGER)) END) END) AS birthdate, (CASE WHEN regexp_full_match(ZP, '[0-9]{1,5}') THEN CAST(ZP AS INTEGER) END) AS zip,
+    CAST(NULL AS VARCHAR) AS phone, (CASE WHEN BD IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(BD, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(BD, '-', 1) AS INTEGER) >= 1 AND CAST(split_part(BD, '-', 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(BD, '-', 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, '-', 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, '-', 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, '-', 1) AS INTEGER), CAST(split_part(BD, '-', 2) AS INTEGER), CAST(split_part(BD, '-', 3) AS INTEGER)) END) WHEN regexp_full_match(BD, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(BD, '/', 3) AS INTEGER) >= 1 AND CAST(split_part(BD, '/', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, '/', 2) AS INTEGER) >= 1 AND CAST(split_part(BD, '/', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, '/', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, '/', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, '/', 3) AS INTEGER), CAST(split_part(BD, '/', 1) AS INTEGER), CAST(split_part(BD, '/', 2) AS INTEGER)) END) WHEN regexp_full_match(BD, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(BD, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(BD, '-', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(BD, '-', 2) AS INTEGER) >= 1 AND CAST(split_part(BD, '-', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(BD, '-', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(BD, '-', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(BD, '-', 3) AS INTEGER), CAST(split_part(BD, '-', 1) AS INTEGER), CAST(split_part(BD, '-', 2) AS INTEGER)) END) END) AS birthdate, (CASE WHEN regexp_full_match(ZP, '[0-9]{1,5}') THEN CAST(ZP AS INTEGER) END) AS zip,
     ZP AS zip_text, CT AS city, ST AS state FROM sc),
 lp AS (SELECT _rn, ID AS raw_key,
     CASE WHEN ID IS NULL THEN (SELECT prod FROM max_ids) + row_number() OVER (PARTITION BY ID IS NULL ORDER BY _rn)
@@ -24,7 +24,7 @@ lp AS (SELECT _rn, ID AS raw_key,
 lo AS (SELECT _rn, OID AS raw_key,
     CASE WHEN OID IS NULL THEN (SELECT ord FROM max_ids) + row_number() OVER (PARTITION BY OID IS NULL ORDER BY _rn)
          ELSE (CASE WHEN regexp_full_match(OID, '[0-9]+') THEN TRY_CAST(OID AS BIGINT) END) END AS id,
-    (CASE WHEN Ordered IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(Ordered, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(Ordered, chr(45), 1) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(45), 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(45), 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, chr(45), 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, chr(45), 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, chr(45), 1) AS INTEGER), CAST(split_part(Ordered, chr(45), 2) AS INTEGER), CAST(split_part(Ordered, chr(45), 3) AS INTEGER)) END) WHEN regexp_full_match(Ordered, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(Ordered, chr(47), 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(47), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, chr(47), 2) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(47), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, chr(47), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, chr(47), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, chr(47), 3) AS INTEGER), CAST(split_part(Ordered, chr(47), 1) AS INTEGER), CAST(split_part(Ordered, chr(47), 2) AS INTEGER)) END) WHEN regexp_full_match(Ordered, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(Ordered, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(45), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, chr(45), 2) AS INTEGER) >= 1 AND CAST(split_part(Ordered, chr(45), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, chr(45), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, chr(45), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, chr(45), 3) AS INTEGER), CAST(split_part(Ordered, chr(45), 1) AS INTEGER), CAST(split_part(Ordered, chr(45), 2) AS INTEGER)) END) END) AS datePlaced, (CASE WHEN Shipped IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(Shipped, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(Shipped, chr(45), 1) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(45), 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(45), 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, chr(45), 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, chr(45), 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, chr(45), 1) AS INTEGER), CAST(split_part(Shipped, chr(45), 2) AS INTEGER), CAST(split_part(Shipped, chr(45), 3) AS INTEGER)) END) WHEN regexp_full_match(Shipped, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(Shipped, chr(47), 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(47), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, chr(47), 2) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(47), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, chr(47), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, chr(47), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, chr(47), 3) AS INTEGER), CAST(split_part(Shipped, chr(47), 1) AS INTEGER), CAST(split_part(Shipped, chr(47), 2) AS INTEGER)) END) WHEN regexp_full_match(Shipped, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(Shipped, chr(45), 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(45), 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, chr(45), 2) AS INTEGER) >= 1 AND CAST(split_part(Shipped, chr(45), 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, chr(45), 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, chr(45), 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, chr(45), 3) AS INTEGER), CAST(split_part(Shipped, chr(45), 1) AS INTEGER), CAST(split_part(Shipped, chr(45), 2) AS INTEGER)) END) END) AS dateShipped,
+    (CASE WHEN Ordered IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(Ordered, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(Ordered, '-', 1) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '-', 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '-', 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, '-', 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, '-', 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, '-', 1) AS INTEGER), CAST(split_part(Ordered, '-', 2) AS INTEGER), CAST(split_part(Ordered, '-', 3) AS INTEGER)) END) WHEN regexp_full_match(Ordered, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(Ordered, '/', 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '/', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, '/', 2) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '/', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, '/', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, '/', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, '/', 3) AS INTEGER), CAST(split_part(Ordered, '/', 1) AS INTEGER), CAST(split_part(Ordered, '/', 2) AS INTEGER)) END) WHEN regexp_full_match(Ordered, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(Ordered, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '-', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Ordered, '-', 2) AS INTEGER) >= 1 AND CAST(split_part(Ordered, '-', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Ordered, '-', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Ordered, '-', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Ordered, '-', 3) AS INTEGER), CAST(split_part(Ordered, '-', 1) AS INTEGER), CAST(split_part(Ordered, '-', 2) AS INTEGER)) END) END) AS datePlaced, (CASE WHEN Shipped IN ('0000-00-00', '00/00/0000') THEN NULL WHEN regexp_full_match(Shipped, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN (CASE WHEN CAST(split_part(Shipped, '-', 1) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '-', 2) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '-', 3) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, '-', 1) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, '-', 2) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, '-', 1) AS INTEGER), CAST(split_part(Shipped, '-', 2) AS INTEGER), CAST(split_part(Shipped, '-', 3) AS INTEGER)) END) WHEN regexp_full_match(Shipped, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN (CASE WHEN CAST(split_part(Shipped, '/', 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '/', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, '/', 2) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '/', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, '/', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, '/', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, '/', 3) AS INTEGER), CAST(split_part(Shipped, '/', 1) AS INTEGER), CAST(split_part(Shipped, '/', 2) AS INTEGER)) END) WHEN regexp_full_match(Shipped, '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}') THEN (CASE WHEN CAST(split_part(Shipped, '-', 3) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '-', 1) AS INTEGER) BETWEEN 1 AND 12 AND CAST(split_part(Shipped, '-', 2) AS INTEGER) >= 1 AND CAST(split_part(Shipped, '-', 2) AS INTEGER) <= day(last_day(make_date(greatest(CAST(split_part(Shipped, '-', 3) AS INTEGER), 1), greatest(1, least(12, CAST(split_part(Shipped, '-', 1) AS INTEGER))), 1))) THEN make_date(CAST(split_part(Shipped, '-', 3) AS INTEGER), CAST(split_part(Shipped, '-', 1) AS INTEGER), CAST(split_part(Shipped, '-', 2) AS INTEGER)) END) END) AS dateShipped,
     (CASE WHEN regexp_full_match(CID, '[0-9]+') THEN TRY_CAST(CID AS BIGINT) END) AS customer_id, CID AS cid_text FROM so),
 ll_raw AS (SELECT OID AS raw_key, PID AS pid_text, (CASE WHEN regexp_full_match(OID, '[0-9]+') THEN TRY_CAST(OID AS BIGINT) END) AS order_id, (CASE WHEN regexp_full_match(PID, '[0-9]+') THEN TRY_CAST(PID AS BIGINT) END) AS product_id FROM sl),
 ll AS (SELECT order_id, product_id, CAST(count(*) AS INTEGER) AS quantity FROM ll_raw

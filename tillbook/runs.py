@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.plans import approximate, buyers, changes, customers, documents, forecast, load
-from tillbook.plans import quality, recommend, sales
+from tillbook.plans import quality, recommend, sales, upkeep
 from tillbook.sources import raw as rawsrc
 from tillbook.sources.documents import read_documents, write_documents
 from tillbook.sources.snapshots import SnapshotStore
@@ -42,15 +42,18 @@ def published_store(spark: SparkSession, data_dir: str) -> SnapshotStore:
     published once per session and set of input files, and again whenever a
     raw file changes (path, length or modification time).
     """
+    with _PUBLISHING:
+        return _published(spark, data_dir)
+
+
+def _published(spark, data_dir) -> SnapshotStore:
     paths = [rawsrc.table_path(data_dir, name) for name in schemas.RAW_COLUMNS]
     key = (spark.sparkContext.applicationId, data_dir, rawsrc.input_signature(spark, paths))
-    with _PUBLISHING:
-        store = _PUBLISHED.get(key)
-        if store is None:
-            store = SnapshotStore(spark, new_folder(spark, "published"))
-            load.publish(spark, _raw(spark, data_dir), store, version=0)
-            _PUBLISHED[key] = store
-    return store
+    if key not in _PUBLISHED:
+        store = SnapshotStore(spark, new_folder(spark, "published"))
+        load.publish(spark, _raw(spark, data_dir), store, version=0)
+        _PUBLISHED[key] = store
+    return _PUBLISHED[key]
 
 
 def _tables(spark, data_dir) -> load.Tables:
@@ -185,25 +188,25 @@ def _working_copy(spark, data_dir, label, names=None, with_buyers=False) -> Snap
     return store
 
 
-def _buyers_refresh(spark, data_dir, op):
+def _refreshed_buyers(spark, data_dir, op) -> SnapshotStore:
     t = _tables(spark, data_dir)
     store = _working_copy(spark, data_dir, "buyers-refresh", with_buyers=True)
     kept = changes.kept_line_changes(rawsrc.read_orderline_changes(spark, data_dir), t.order, t.product, op)
     feeds.refresh_stored_buyers(store, 0, 1, kept, t)
     store.commit(1, {"kind": f"buyers_refresh:{op or 'all'}"}, since=0)
-    return store.read("product_buyers", 1)
+    return store
 
 
 def run_buyers_refresh_batch(spark, data_dir):
-    return _buyers_refresh(spark, data_dir, None)
+    return _refreshed_buyers(spark, data_dir, None).read("product_buyers", 1)
 
 
 def run_buyers_refresh_insert(spark, data_dir):
-    return _buyers_refresh(spark, data_dir, "insert")
+    return _refreshed_buyers(spark, data_dir, "insert").read("product_buyers", 1)
 
 
 def run_buyers_refresh_delete(spark, data_dir):
-    return _buyers_refresh(spark, data_dir, "delete")
+    return _refreshed_buyers(spark, data_dir, "delete").read("product_buyers", 1)
 
 
 # ---------------------------------------------------------------- documents
@@ -251,18 +254,11 @@ def run_export_all_documents(spark, data_dir):
 
 
 def run_product_documents_refresh(spark, data_dir):
-    """Exports product documents, applies the order-line feed, then writes a
-    new export in which only the touched products' lines are replaced."""
-    t = _tables(spark, data_dir)
-    first = new_folder(spark, "prod")
-    write_documents(documents.product_documents(t), "document", first)
-    previous = read_documents(spark, first, "ProductID")
+    """Writes new documents for the products that the order-line feed touches, as a
+    folder of their own; ``changes.current_documents`` reads them over an earlier export."""
     refreshed, _ = changes.refreshed_product_documents(
-        t, rawsrc.read_orderline_changes(spark, data_dir))
-    second = new_folder(spark, "prod")
-    write_documents(changes.merge_documents(previous, refreshed, "ProductID"), "document", second)
-    merged = read_documents(spark, second, "ProductID")
-    return merged.join(refreshed.select("ProductID"), "ProductID", "left_semi")
+        _tables(spark, data_dir), rawsrc.read_orderline_changes(spark, data_dir))
+    return _export(spark, refreshed, "ProductID", "bigint", "prod-refresh")
 
 
 def run_order_totals(spark, data_dir):
@@ -381,8 +377,43 @@ def run_units_per_hour_stream(spark, data_dir):
     return feeds.hours_so_far(store)
 
 
+# ---------------------------------------------------------------- all tables
+
+def run_strict_reload(spark, data_dir):
+    """Publishes a new version beside the current one, or nothing on any violation."""
+    with _PUBLISHING:
+        return upkeep.strict_reload(_raw(spark, data_dir), _published(spark, data_dir))
+
+
+def run_apply_all_changes(spark, data_dir):
+    """Applies the four feeds to the published tables and compares them before and after."""
+    store = _working_copy(spark, data_dir, "all-changes", with_buyers=True)
+    feed = {name: rawsrc.read_feed(spark, data_dir, name) for name in schemas.FEEDS}
+    return upkeep.compare_versions(store, *upkeep.apply_all_changes(store, feed))
+
+
+def run_revenue_at_sale_price(spark, data_dir):
+    return changes.revenue_at_sale_price(_tables(spark, data_dir), rawsrc.read_orderline_changes(spark, data_dir),
+                                         rawsrc.read_price_updates(spark, data_dir))
+
+
+def run_buyers_refresh_drift(spark, data_dir):
+    """Stored buyers that renamed customers and reassigned orders have made stale."""
+    t = _tables(spark, data_dir)
+    store = _refreshed_buyers(spark, data_dir, None)
+    customer = changes.rename_customers(t.customer, rawsrc.read_feed(spark, data_dir, "customer_updates"))
+    order = changes.reassign_orders(t.order, rawsrc.read_feed(spark, data_dir, "order_updates"), t.customer)
+    now = load.Tables(t.city, customer, t.product, order, store.read("orderline", 1))
+    return changes.buyers_drift(store.read("product_buyers", 1), buyers.product_buyers(now))
+
+
 # ---------------------------------------------------------------- reports
 
+def run_sales_facts(spark, data_dir):
+    """Writes the flat sales table by month and reads it back."""
+    return sales.write_by_month(sales.sales_facts(_tables(spark, data_dir)), new_folder(spark, "sales-facts")).drop("month")
+
+
 def _report(fn):
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(_tables(spark, data_dir))

@@ -83,6 +83,25 @@ PRICE_UPDATES = T.StructType([
     T.StructField("newPrice", MONEY),
     T.StructField("ts", T.TimestampType()),
 ])
+CUSTOMER_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("firstName", T.StringType()),
+    T.StructField("lastName", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+])
+ORDER_UPDATES = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+])
+FEEDS = {
+    "orderline_changes": ORDERLINE_CHANGES,
+    "price_updates": PRICE_UPDATES,
+    "customer_updates": CUSTOMER_UPDATES,
+    "order_updates": ORDER_UPDATES,
+}
 
 TABLE_SCHEMAS = {
     "city": CITY,

@@ -1,4 +1,4 @@
-"""The four raw files as staged string tables, and the two change feeds."""
+"""The four raw files as staged string tables, and the change feeds."""
 
 import os
 from dataclasses import dataclass
@@ -34,18 +34,18 @@ def read_raw_tables(spark: SparkSession, folder: str) -> RawTables:
                      read("raw_orders"), read("raw_orderlines"))
 
 
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A change feed as a batch DataFrame."""
+    df = spark.read.parquet(table_path(folder, name))
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.FEEDS[name].fields])
+
+
 def read_orderline_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The order-line change feed as a batch DataFrame."""
-    df = spark.read.parquet(table_path(folder, "orderline_changes"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in schemas.ORDERLINE_CHANGES.fields])
+    return read_feed(spark, folder, "orderline_changes")
 
 
 def read_price_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """The price-update feed as a batch DataFrame."""
-    df = spark.read.parquet(table_path(folder, "price_updates"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in schemas.PRICE_UPDATES.fields])
+    return read_feed(spark, folder, "price_updates")
 
 
 def input_signature(spark: SparkSession, paths) -> tuple:

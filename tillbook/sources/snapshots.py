@@ -146,6 +146,13 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_changed(self, table: str, version: int, other: int) -> DataFrame:
+        """Rows in the parts of ``version`` that version ``other`` does not share."""
+        found, known = self.tables(version)[table], set(self.tables(other)[table]["parts"].values())
+        paths = [p for p in found["parts"].values() if p not in known]
+        schema = T.StructType.fromJson(found["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def buckets_of(self, keys: DataFrame, table: str, version: int) -> list:
         """The buckets of ``table`` that can hold any value of ``keys``' single column."""
         bucket = _bucket(F.col(keys.columns[0]), self.tables(version)[table]["buckets"])
