@@ -42,7 +42,7 @@ def _similarity(a, b):
         1 - F.levenshtein(a, b).cast("double") / longest)
 
 
-def fuzzy_customer_match(t: Tables, min_score: float = 0.6, min_name: float = 0.7) -> DataFrame:
+def fuzzy_customer_match(t: Tables, min_score: float = 0.6, min_name: float = 0.5) -> DataFrame:
     """Customer records that are likely the same person.
 
     Records are linked when they agree on a normalized signature that is
@@ -50,14 +50,14 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6, min_name: float = 0.
     name together with the email without case, spaces or dots in its local
     part; with the sound of the last name and the birthdate; or with the sound
     of the last name, the zip and the normalized street address. A fourth
-    signature, of email, last name and birthdate, leaves out the first name,
-    whose sound depends on its first letter. Linked records
+    signature, of email, last name and birthdate, takes the sound of the first
+    name without its first letter. So members of one household with different
+    first names are kept apart. Linked records
     are grouped transitively, and each member is then scored by edit
     similarity of name, email and address against the first record of its
     group whose birthdate does not contradict its own (one comparison per
     member, never all pairs). Returns members other than the first with
-    ``score`` at least ``min_score`` and names alike by ``min_name``, so that
-    twins and others of one household are kept apart: ``customer_id, match_id,
+    ``score`` at least ``min_score`` and names alike by at least ``min_name``: ``customer_id, match_id,
     name_similarity, email_similarity, address_similarity, score``.
     """
     c = t.customer.select(
@@ -81,9 +81,9 @@ def fuzzy_customer_match(t: Tables, min_score: float = 0.6, min_name: float = 0.
                F.concat(F.lit("a:"), first, F.lit("|"), F.col("zip").cast("string"), F.lit("|"),
                         F.soundex("lastName"), F.lit("|"), F.col("_addr"))),
     ]
-    # Without the first name, for typos in its first letter; members whose names differ are told apart below.
+    # For typos in the first letter of the first name.
     sigs.append(F.when(F.col("_email").contains("@") & F.col("birthdate").isNotNull() & F.col("lastName").isNotNull(),
-                       F.concat(F.lit("b:"), local, F.lit("@"), domain, F.lit("|"), F.soundex("lastName"),
+                       F.concat(F.lit("b:"), F.substring(first, 2, 3), F.lit("|"), local, F.lit("@"), domain, F.lit("|"), F.soundex("lastName"),
                                 F.lit("|"), F.col("birthdate").cast("string"))))
     links = (c.select("id", F.explode(F.array(*sigs)).alias("link"))
              .where(F.col("link").isNotNull()))
