@@ -393,6 +393,15 @@ def keep_with_parent(child: DataFrame, table: str, fk: str, parent: DataFrame, p
     return kept, _set_aside(lost, table, key_text, F.lit("missing_parent"), schema)
 
 
+def settled_cities(city: DataFrame, choices: DataFrame) -> DataFrame:
+    """City rows without the spellings that were not chosen for their zip; rows that
+    break a length rule stay, to be set aside by it."""
+    chosen = choices.select(F.col("zip").alias("_zip"), F.struct("city", "state").alias("_chosen"))
+    joined = city.join(chosen, city["zip"] == chosen["_zip"], "left")
+    keep = F.col("_zip").isNull() | (F.size("_rules") > 0) | F.struct("city", "state").eqNullSafe(F.col("_chosen"))
+    return joined.where(keep).select(*city.columns)
+
+
 def keep_city(loaded: Loaded):
     return keep_unique(loaded.city, "city", "zip", schemas.CITY)
 
@@ -470,19 +479,24 @@ def read_staged_files(spark: SparkSession, paths: dict) -> RawTables:
     )
 
 
-def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version: int = None) -> dict:
+def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version: int = None,
+            choices: DataFrame = None) -> dict:
     """Writes the six tables and the set-aside rows as snapshot ``version``.
 
     Parents are written first and read back for their children's checks, so
     every step starts from stored rows instead of recomputing the cleaning,
     and a lost executor only repeats the current step. The version is
-    committed last, so readers never see a partial snapshot. Returns the
-    published row count of each table.
+    committed last, so readers never see a partial snapshot. ``choices`` (zip,
+    city, state) settles zips written with several cities; it is stored with the
+    tables as ``zip_choices``. Returns the published row count of each table.
     """
     if version is None:
         last, _ = store.latest()
         version = 0 if last is None else last + 1
     loaded = loaded_rows(raw)
+    if choices is not None:
+        store.write(choices, "zip_choices", version)
+        loaded.city = settled_cities(loaded.city, store.read("zip_choices", version))
     # The cleaned rows feed every step and the set-aside report; keep them
     # (memory, then disk) instead of cleaning the raw text again per step.
     # A lost block is recomputed from the raw files.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook import schemas
 from tillbook.plans import approximate, buyers, changes, customers, documents, forecast, load
-from tillbook.plans import quality, recommend, sales, upkeep
+from tillbook.plans import quality, recommend, reorders, repair, sales, upkeep
 from tillbook.sources import raw as rawsrc
 from tillbook.sources.documents import read_documents, write_documents
 from tillbook.sources.snapshots import SnapshotStore
@@ -407,8 +407,17 @@ def run_buyers_refresh_drift(spark, data_dir):
     return changes.buyers_drift(store.read("product_buyers", 1), buyers.product_buyers(now))
 
 
+def run_repair_zip_cities(spark, data_dir):
+    """Publishes the repaired tables in a store of their own."""
+    return repair.repair_zip_cities(_raw(spark, data_dir), _new_store(spark, "repaired"))
+
+
 # ---------------------------------------------------------------- reports
 
+def run_reorder_likelihood(spark, data_dir):
+    return reorders.reorder_likelihood(_tables(spark, data_dir).order)
+
+
 def run_sales_facts(spark, data_dir):
     """Writes the flat sales table by month and reads it back."""
     return sales.write_by_month(sales.sales_facts(_tables(spark, data_dir)), new_folder(spark, "sales-facts")).drop("month")
