@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.llm import audit, importance, lines, quality
+from tillbook.llm import audit, importance, language, lines, mixing, passages, quality, similarity
 from tillbook.llm.columns import look_up
 
 from .conftest import split
@@ -175,3 +175,17 @@ def test_quality_keeps_clashing_columns_and_rare_words(spark, odd_docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(12)], "doc_id bigint, quality int")
     scored = quality.score_quality(docs, quality.train_quality_model(docs, labels))
     assert scored.columns == docs.columns and scored.where("term = 'x' and _part = 1 and score between 0 and 1").count() == docs.count()
+
+
+def test_other_columns_may_have_any_names(odd_docs):
+    names = ["_part", "_row", "_source", "_rate", "_place", "_zero", "_order", "__part"]
+    docs = odd_docs.select("*", *[F.lit(n).alias(n) for n in names])
+    for out in (passages.remove_repeated_passages(docs), similarity.drop_near_copies(docs), mixing.mix_sources(docs)):
+        assert out.columns[:len(docs.columns)] == docs.columns
+        found = out.collect()
+        assert found and all(r[n] == n for r in found for n in names)
+
+
+def test_marks_alone_are_no_letters():
+    lettered = language._trigrams(pa.array(["5\u0304", "5\u0304 e\u0304", "", "1 \U0001D504", "7"]))[3]
+    assert lettered.tolist() == [False, True, False, True, False]

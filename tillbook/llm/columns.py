@@ -17,6 +17,14 @@ def lower_ascii(text: Column) -> Column:
         F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def wide_hash(value: Column) -> list[Column]:
     """128 bits in two columns, ``hash_a`` and ``hash_b``: equal for equal texts only, in a corpus of any size."""
     return [F.xxhash64(value).alias("hash_a"), F.xxhash64(F.lit(1), value).alias("hash_b")]

@@ -35,6 +35,7 @@ def _letter(code: int) -> int:
 
 
 _LETTERS = np.array([_letter(c) for c in range(1 << 16)], np.int64)
+_ALONE = np.array([chr(c).isalpha() for c in range(1 << 16)])  # a letter even without others; a mark is not
 
 
 def _trigrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -45,9 +46,11 @@ def _trigrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     bounds = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     high = codes >= 1 << 16
     kind = _LETTERS[np.where(high, 0, codes)]
+    alone = _ALONE[np.where(high, 0, codes)]
     if high.any():
         values, place = np.unique(codes[high], return_inverse=True)
         kind[high] = np.array([_letter(int(c)) for c in values], np.int64)[place]
+        alone[high] = np.array([chr(c).isalpha() for c in values])[place]
     out = kind.copy()
     first = bounds[:-1][np.diff(bounds) > 0]
     for back in range(1, ORDER):
@@ -56,7 +59,7 @@ def _trigrams(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         for k in range(back):
             before[np.minimum(first + k, len(kind) - 1)[first + k < len(kind)]] = 0
         out |= before << (BITS * back)
-    letters = np.concatenate([[0], np.cumsum(kind > 0)])[bounds]
+    letters = np.concatenate([[0], np.cumsum(alone)])[bounds]
     coded = pa.array(out).dictionary_encode()
     return coded.dictionary.to_numpy(), coded.indices.to_numpy(), bounds, np.diff(letters) > 0
 

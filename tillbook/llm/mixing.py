@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from tillbook.llm.columns import free_name
 from tillbook.llm.tables import written
 
 
@@ -65,14 +66,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
     or empty are repeated like others of their source; a source without any
     text is left out. Equal rows get equal numbers of copies."""
     docs = docs.drop("copy")
-    rates = source_rates(docs, weights, source, text).select(F.col("source").alias("_source"), F.col("rate").alias("_rate"))
+    own, rate, place, zero, order = (free_name(docs, n) for n in ("_source", "_rate", "_place", "_zero", "_order"))
+    rates = source_rates(docs, weights, source, text).select(F.col("source").alias(own), F.col("rate").alias(rate))
     key = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text))
     chance = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
     # Spark broadcasts the rates if their stored size is below its threshold.
-    return (docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
-            .select("*", F.posexplode(F.array_repeat(F.lit(0), _copies(chance, "_rate").cast("int")))
-                    .alias("_place", "_zero"))
-            .withColumn("copy", F.col("_place") + 1)
-            .withColumn("_order", F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("copy")))
-            .repartition("_order").sortWithinPartitions("_order")
-            .drop("_source", "_rate", "_place", "_zero", "_order"))
+    return (docs.join(rates, F.col(source).eqNullSafe(F.col(own)))
+            .select("*", F.posexplode(F.array_repeat(F.lit(0), _copies(chance, rate).cast("int"))).alias(place, zero))
+            .withColumn("copy", F.col(place) + 1)
+            .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("copy")))
+            .repartition(order).sortWithinPartitions(order)
+            .drop(own, rate, place, zero, order))

@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tillbook.llm import ranges
 from tillbook.llm.buckets import QUESTION, answers, asked, bucket_count, by_bucket, questions, received
+from tillbook.llm.columns import free_name
 from tillbook.llm.words import find_words, span_hashes, window_starts
 
 def _in_order(table: pa.Table, id_column: str, text: str) -> pa.Table:
@@ -88,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_column: str =
     added = ["n_words", "n_removed", "removed"]
     docs = docs.drop(*added)
     size = ranges.text_size(docs, text)
-    part = "_part"
+    part = free_name(docs, "_part")
     dealt, _ = ranges.with_part(docs, id_column, size, name=part)
     buckets = bucket_count(docs, size)
 

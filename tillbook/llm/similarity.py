@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import ranges
 from tillbook.llm.buckets import QUESTION, answers, asked, bucket_count, by_bucket, questions, received
+from tillbook.llm.columns import free_name
 from tillbook.llm.tables import written
 from tillbook.llm.words import find_words, mix, span_hashes, window_starts
 from tillbook.operators.graph import connected_components
@@ -233,6 +234,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
 
 def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near copies, the one with the smallest id; one of equal rows."""
-    gone = near_copy_groups(docs, id_column, text).where("not kept").select(F.col("row_key").alias("_row"))
-    return (docs.withColumn("_row", row_key(id_column, text)).join(gone, "_row", "left_anti")
-            .dropDuplicates(["_row"]).drop("_row"))
+    row = free_name(docs, "_row")
+    gone = near_copy_groups(docs, id_column, text).where("not kept").select(F.col("row_key").alias(row))
+    # Equal rows are told by their id and text; other columns may differ.
+    return (docs.withColumn(row, row_key(id_column, text)).join(gone, row, "left_anti")
+            .dropDuplicates([row, id_column, text]).drop(row))
