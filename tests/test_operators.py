@@ -2,9 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
 
 from tillbook.functions import ordered_distinct_concat
-from tillbook.operators.graph import connected_components
+from tillbook.operators.graph import connected_components, split_large_keys
+from tillbook.operators.lookup import look_up
 from tillbook.operators.numbering import (max_before, number_by_order, number_in_scan_order,
                                           previous_in_group)
 from tillbook.operators.sketches import heavy_hitters
@@ -114,6 +116,25 @@ def test_connected_components_long_chain(spark):
     assert got == {i: (0, 200) for i in range(200)}
 
 
+def test_frequent_keys_meet_all_their_rows(spark):
+    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
+    table = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least"))
+    got = look_up(rows, table, ["k"], "n")
+    assert got.count() == 5000 and got.where("k = 0 and least = 0").count() == 1667
+
+
+def test_a_key_with_most_records_is_split(spark):
+    edges = [(n, "hot") for n in range(10, 4010)] + [(n, f"k{n // 2}") for n in range(4000, 6000)] + [(1, "hot"), (7, None)]
+    df = spark.createDataFrame(edges, "n long, k string")
+    parts = split_large_keys(df.dropna()).groupBy("k", "part").count()
+    assert 50 <= parts.agg({"count": "max"}).first()[0] <= 150
+    got = {r.n: (r.component, r.size) for r in connected_components(df, "n", "k").collect()}
+    want = {n: (1, 4001) for n in [1, *range(10, 4010)]}
+    want |= {n: (n - n % 2, 2) for n in range(4010, 6000)}
+    assert got == want
+    assert connected_components(df.limit(0), "n", "k").count() == 0
+
+
 def test_copies_that_differ_by_microseconds_are_not_identical(spark):
     from tillbook.plans.quality import duplicate_deliveries
     rows = spark.sql("""SELECT * FROM VALUES (1L, timestamp'2025-01-01 00:00:00.000100'), (1L, timestamp'2025-01-01 00:00:00.000400'),
