@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook.llm import audit, importance, language, lines, mixing, passages, quality, similarity
-from tillbook.llm.columns import look_up
 
 from .conftest import split
 
@@ -60,13 +59,6 @@ def test_repeated_lines_match_brute_force(lined_docs, least):
     assert lines.drop_repeated_lines(lined_docs.where("false")).count() == 0
 
 
-def test_frequent_keys_meet_all_their_rows(spark):
-    rows = spark.range(5000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"))
-    table = rows.groupBy("k").agg(F.count("*").alias("n"), F.min("id").alias("least"))
-    got = look_up(rows, table, ["k"], "n")
-    assert got.count() == 5000 and got.where("k = 0 and least = 0").count() == 1667
-
-
 def test_difference_and_union_of_rising_lists():
     rng = np.random.default_rng(2)
     for sizes in ((0, 0), (0, 5), (5, 0), (3, 200), (200, 3), (150, 150)):

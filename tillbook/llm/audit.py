@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import look_up, wide_hash
+from tillbook.llm.columns import wide_hash
 from tillbook.llm.tables import written
+from tillbook.operators.lookup import look_up
 
 _KEY = ["hash_a", "hash_b"]
 _SUMS = ["documents", "failed", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"]

@@ -1,4 +1,4 @@
-"""Column expressions and lookups that several corpus operators share."""
+"""Column expressions that several corpus operators share."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-FREQUENT = 1000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -28,15 +27,3 @@ def free_name(df: DataFrame, name: str) -> str:
 def wide_hash(value: Column) -> list[Column]:
     """128 bits in two columns, ``hash_a`` and ``hash_b``: equal for equal texts only, in a corpus of any size."""
     return [F.xxhash64(value).alias("hash_a"), F.xxhash64(F.lit(1), value).alias("hash_b")]
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """``rows`` joined with the stored ``table``, which has one row per value of ``keys``.
-
-    ``count`` tells how many of ``rows`` have that value. Values on more than a
-    thousandth of all these rows are fewer than a thousand, so they are
-    broadcast; only the others, of which none is frequent, meet in a shuffle."""
-    limit = (table.agg(F.sum(count)).first()[0] or 0) / FREQUENT
-    often = F.broadcast(table.where(F.col(count) > limit))
-    rest = rows.join(often.select(keys), keys, "left_anti")
-    return rows.join(often, keys).unionByName(rest.join(table.where(F.col(count) <= limit), keys))

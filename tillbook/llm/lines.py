@@ -9,8 +9,9 @@ smallest id and goes from all others.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import WHITE_SPACE, look_up, lower_ascii, wide_hash
+from tillbook.llm.columns import WHITE_SPACE, lower_ascii, wide_hash
 from tillbook.llm.tables import written
+from tillbook.operators.lookup import look_up
 
 LEAST_CHARACTERS = 10
 LEAST_DOCUMENTS = 2

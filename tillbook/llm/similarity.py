@@ -23,6 +23,7 @@ from tillbook.llm.columns import free_name
 from tillbook.llm.tables import written
 from tillbook.llm.words import find_words, mix, span_hashes, window_starts
 from tillbook.operators.graph import connected_components
+from tillbook.operators.lookup import look_up
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -221,12 +222,15 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text: str = "te
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("key")).union(links.select("b", "b"))
     groups = connected_components(ends, "node", "key").select(F.col("node").alias("set_id"), "component")
     least = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))
-    smallest = (rows.where("set_id is not null").groupBy("set_id").agg(least.alias("least"))
-                .join(groups, "set_id", "left")
-                .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
-    of_group = smallest.groupBy("component").agg(F.min("least").alias("first"))
-    named = smallest.join(of_group, "component").select("set_id", "first")
-    return (rows.select("id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left")
+    known = rows.where("set_id is not null").select("id", "row_key", "n_shingles", "set_id")
+    smallest = written(known.groupBy("set_id").agg(least.alias("least"), F.count(F.lit(1)).alias("copies"))
+                       .join(groups, "set_id", "left")
+                       .withColumn("component", F.coalesce("component", "set_id")), "distinct-sets")
+    of_group = written(smallest.groupBy("component").agg(F.min("least").alias("first"), F.count(F.lit(1)).alias("sets")),
+                       "group-firsts")
+    named = written(look_up(smallest, of_group, ["component"], "sets").select("set_id", "copies", "first"), "named-sets")
+    wordless = rows.where("set_id is null").select("id", "row_key", "n_shingles")
+    return (look_up(known, named, ["set_id"], "copies").unionByName(wordless, allowMissingColumns=True)
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("first.id", "id").alias("component_id"),
                     F.coalesce(F.col("first.row_key") == F.col("row_key"), F.lit(True)).alias("kept"), "row_key"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.hnsw import Graph, build
 from tillbook.llm.tables import written
 from tillbook.operators.graph import connected_components
+from tillbook.operators.lookup import look_up
 
 THRESHOLD = 0.9
 RECALL = 0.99
@@ -165,10 +166,15 @@ def near_vector_groups(vectors: DataFrame, threshold: float = THRESHOLD, id_colu
     ends = found.where("root is not null").select("node", F.col("root").alias("key"))
     groups = connected_components(ends.union(ends.select("key", "key")), "node", "key").select("node", "component")
     links = found.groupBy("node").agg(F.sum("n").alias("links"))
-    named = (distinct.select("vector", "node", "copies").join(links, "node", "left").join(groups, "node", "left")
-             .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "node").alias("component_id")))
-    return (rows.join(named, "vector", "left")
+    named = written(distinct.select("node", "copies").join(links, "node", "left").join(groups, "node", "left")
+                    .select("node", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                            F.coalesce("component", "node").alias("component_id")), "named-vectors")
+    usable = F.col("vector").isNotNull() & F.col("id").isNotNull()
+    known = written(look_up(rows.where(usable), distinct, ["vector"], "copies").select("id", "node"), "vector-nodes")
+    # Rows without an id take the links of an equal vector that has one.
+    unnamed = (rows.where(~usable).join(distinct.select("vector", "node"), "vector", "left").select("id", "node")
+               .join(named.drop("copies"), "node", "left"))
+    return (look_up(known, named, ["node"], "copies").drop("copies").unionByName(unnamed)
             .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
