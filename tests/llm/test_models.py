@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm import chat, hmm, jobs, language, pieces, quality, vectors
+from tillbook.llm import chat, hmm, hnsw, jobs, language, pieces, quality, vectors
 
 from .conftest import ODD_TEXTS
 
@@ -188,3 +189,18 @@ def test_models_take_odd_and_empty_tables(spark, odd_docs):
     flagged = odd_docs.withColumn("training", F.col("doc_id") % 2 == 0)
     assert hmm.score_texts(flagged, rounds=1).where("score <= 0").count() == odd_docs.count()
     assert hmm.score_texts(flagged.where("false"), rounds=1).count() == 0
+
+
+def test_pairs_of_a_large_group_are_not_held_together(monkeypatch):
+    monkeypatch.setattr(hnsw, "EXACT", 1 << 20)  # every shard is searched in full
+    n = 4000
+    x = 1 + np.random.default_rng(3).normal(size=(n, 8)) * 0.01  # made-up vectors, all near each other
+    table = pa.table({"size": pa.array([8] * n, pa.int32()), "shard": pa.array([0] * n, pa.int32()), "node": range(n),
+                      "copies": [1] * n, "vector": x.tolist()})
+    shard = vectors._build(0.9)(table)
+    tracemalloc.start()
+    found = vectors._search(0.9)(table, shard)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["n"].to_pylist() == [n - 1] * n + [0] * n and set(found["root"].to_pylist()) == {None, 0}
+    assert peak < 24 * n * n  # bytes; the pairs alone take 16 each
