@@ -1,10 +1,13 @@
 """Physical plans stay on the JVM, avoid Cartesian products and prune columns."""
 
 import os
+import re
 
 import pytest
 
-from tillbook import runs
+from tillbook import runs, schemas
+from tillbook.plans import load
+from tillbook.sources.raw import RawTables
 
 PLAIN = ["product_buyers", "customer_documents", "regional_documents", "product_order_documents",
          "order_totals", "customer_order_summary", "product_sales_summary", "monthly_sales_by_state",
@@ -30,3 +33,28 @@ def test_scans_read_only_needed_columns(spark, data_root):
     plan = plan_of(df)
     assert "ReadSchema: struct<id:bigint,zip:int>" in plan
     assert "PushedFilters: [IsNotNull(zip), EqualTo(zip,501)]" in plan
+
+
+def test_publishing_deals_the_rows_of_a_key_once(spark):
+    names = {"customers": schemas.CUSTOMER_COLUMNS, "products": schemas.PRODUCT_COLUMNS,
+             "orders": schemas.ORDER_COLUMNS, "orderlines": schemas.ORDERLINE_COLUMNS}
+    # Made-up rows: "1" to "5" in every column, and the last one twice.
+    raw = RawTables(*[spark.createDataFrame([(str(i),) * len(cols) for i in (1, 2, 3, 4, 5, 5)], cols) for cols in names.values()])
+    loaded = load.loaded_rows(raw)
+    for table in ("customer", "product", "order"):
+        kept, _ = load.keep_unique(getattr(loaded, table), table, "id", getattr(schemas, table.upper()))
+        dealt_by = set(re.findall(r"hashpartitioning\(([^)]*), \d+\)", plan_of(kept)))
+        # "_part" is the small table that new ids are counted with.
+        assert {re.sub(r"#\d+L?", "", keys) for keys in dealt_by} <= {"id", "_spread", "_part"}
+        assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_set_aside_rows_and_kept_rows_share_one_join(spark):
+    # Made-up orders: the second names a customer that is not there.
+    orders = spark.createDataFrame([(1, None, None, 7), (2, None, None, 8)], schemas.ORDER)
+    held = []
+    kept, lost = load.keep_with_parent(orders, "order", "customer_id", spark.createDataFrame([(7,)], "id bigint"), "id",
+                                       orders["id"].cast("string"), schemas.ORDER, hold=lambda df: held.append(df.persist()) or df)
+    assert all("InMemoryTableScan" in plan_of(df) for df in (kept, lost)) and len(held) == 1
+    assert [r.id for r in kept.collect()] == [1] and [r.key_text for r in lost.collect()] == ["2"]
+    held[0].unpersist()

@@ -323,8 +323,13 @@ class Loaded:
     orderline: DataFrame
 
 
+def _together(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key``, so that steps which compare the rows of a key need no shuffle of their own."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def loaded_rows(raw: RawTables) -> Loaded:
-    cust = ided_customers(raw.customers)
+    cust = _together(ided_customers(raw.customers), "id")
     cust = cust.withColumn("_rules", failed_rules(customer_rules(cust, with_city=False)))
     city = (cust.where(F.col("zip").isNotNull())
             .select("zip", F.col("_city").alias("city"), F.col("_state").alias("state"))
@@ -334,9 +339,9 @@ def loaded_rows(raw: RawTables) -> Loaded:
             .withColumn("_rules", failed_rules({
                 "city_too_long": F.length("city") > L["city"],
                 "state_too_long": F.length("state") > L["state"]})))
-    prod = ided_products(raw.products)
+    prod = _together(ided_products(raw.products), "id")
     prod = prod.withColumn("_rules", failed_rules(product_rules(prod)))
-    order = ided_orders(raw.orders)
+    order = _together(ided_orders(raw.orders), "id")
     order = order.withColumn("_rules", failed_rules(order_rules(order)))
     return Loaded(city, cust, prod, order, load_orderline(raw.orderlines))
 
@@ -379,17 +384,23 @@ def keep_unique(df: DataFrame, table: str, key: str, schema):
     return kept, out
 
 
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 def keep_with_parent(child: DataFrame, table: str, fk: str, parent: DataFrame, pk: str,
-                     key_text, schema, broadcast_parent: bool = False):
-    """Step 3: rows whose non-NULL ``fk`` names no kept parent are set aside."""
+                     key_text, schema, broadcast_parent: bool = False, hold=_as_is):
+    """Step 3: rows whose non-NULL ``fk`` names no kept parent are set aside.
+
+    Both results read the joined rows, which ``hold`` may persist."""
     keys = parent.select(F.col(pk).alias("_pk")).distinct().withColumn("_has_parent", F.lit(True))
     if broadcast_parent:
         keys = F.broadcast(keys)
-    joined = child.join(keys, child[fk] == keys["_pk"], "left")
-    ok = F.col(fk).isNull() | F.col("_has_parent").isNotNull()
     cols = [f.name for f in schema.fields]
-    kept = joined.where(ok).select(*cols)
-    lost = joined.where(~ok).select(*cols)
+    joined = hold(child.join(keys, child[fk] == keys["_pk"], "left")
+                  .select(*cols, (F.col(fk).isNull() | F.col("_has_parent").isNotNull()).alias("_ok")))
+    kept = joined.where("_ok").select(*cols)
+    lost = joined.where("not _ok").select(*cols)
     return kept, _set_aside(lost, table, key_text, F.lit("missing_parent"), schema)
 
 
@@ -406,12 +417,12 @@ def keep_city(loaded: Loaded):
     return keep_unique(loaded.city, "city", "zip", schemas.CITY)
 
 
-def keep_customers(loaded: Loaded, city: DataFrame):
+def keep_customers(loaded: Loaded, city: DataFrame, hold=_as_is):
     s2, q12 = keep_unique(loaded.customer, "customer", "id", schemas.CUSTOMER)
     # At most 100,000 zips exist, so the kept City keys are broadcast safely.
     kept, q3 = keep_with_parent(s2, "customer", "zip", city, "zip",
                                 F.col("id").cast("string"), schemas.CUSTOMER,
-                                broadcast_parent=True)
+                                broadcast_parent=True, hold=hold)
     return kept, q12.unionByName(q3)
 
 
@@ -419,24 +430,24 @@ def keep_products(loaded: Loaded):
     return keep_unique(loaded.product, "product", "id", schemas.PRODUCT)
 
 
-def keep_orders(loaded: Loaded, customer: DataFrame):
+def keep_orders(loaded: Loaded, customer: DataFrame, hold=_as_is):
     s2, q12 = keep_unique(loaded.order, "order", "id", schemas.ORDER)
     kept, q3 = keep_with_parent(s2, "order", "customer_id", customer, "id",
-                                F.col("id").cast("string"), schemas.ORDER)
+                                F.col("id").cast("string"), schemas.ORDER, hold=hold)
     return kept, q12.unionByName(q3)
 
 
-def keep_orderlines(loaded: Loaded, order: DataFrame, product: DataFrame):
+def keep_orderlines(loaded: Loaded, order: DataFrame, product: DataFrame, hold=_as_is):
     lines = loaded.orderline
     orders = order.select(F.col("id").alias("_oid")).withColumn("_o", F.lit(True))
     products = product.select(F.col("id").alias("_pid")).withColumn("_p", F.lit(True))
-    joined = (lines.join(orders, lines["order_id"] == orders["_oid"], "left")
-              .join(products, lines["product_id"] == products["_pid"], "left"))
-    ok = F.col("_o").isNotNull() & F.col("_p").isNotNull()
     cols = [f.name for f in schemas.ORDERLINE.fields]
-    kept = joined.where(ok).select(*cols)
+    joined = hold(lines.join(orders, lines["order_id"] == orders["_oid"], "left")
+                  .join(products, lines["product_id"] == products["_pid"], "left")
+                  .select(*cols, (F.col("_o").isNotNull() & F.col("_p").isNotNull()).alias("_ok")))
+    kept = joined.where("_ok").select(*cols)
     key_text = F.concat_ws("/", F.col("order_id").cast("string"), F.col("product_id").cast("string"))
-    lost = _set_aside(joined.where(~ok).select(*cols), "orderline", key_text,
+    lost = _set_aside(joined.where("not _ok").select(*cols), "orderline", key_text,
                       F.lit("missing_parent"), schemas.ORDERLINE)
     return kept, lost
 
@@ -497,12 +508,17 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
     if choices is not None:
         store.write(choices, "zip_choices", version)
         loaded.city = settled_cities(loaded.city, store.read("zip_choices", version))
-    # The cleaned rows feed every step and the set-aside report; keep them
-    # (memory, then disk) instead of cleaning the raw text again per step.
-    # A lost block is recomputed from the raw files.
-    cached = [loaded.customer, loaded.city, loaded.product, loaded.order, loaded.orderline]
-    for df in cached:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
+    # The cleaned rows, and those joined to their parents, feed the tables and the
+    # set-aside report; keep them (memory, then disk) instead of cleaning and
+    # joining again. A lost block is recomputed from the raw files.
+    cached = []
+
+    def hold(df):
+        cached.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
+
+    for df in (loaded.customer, loaded.city, loaded.product, loaded.order):
+        hold(df)
 
     def save(df, table):
         if table in BUCKET_KEYS:
@@ -520,17 +536,17 @@ def publish(spark: SparkSession, raw: RawTables, store: SnapshotStore, version:
             city_job = pool.submit(save, city, "city")
             product_job = pool.submit(save, product, "product")
             history_job = pool.submit(save, empty_price_history(spark), "price_history")
-            customer, q_customer = keep_customers(loaded, city_job.result())
+            customer, q_customer = keep_customers(loaded, city_job.result(), hold)
             customer = save(customer, "customer")
-            order, q_order = keep_orders(loaded, customer)
+            order, q_order = keep_orders(loaded, customer, hold)
             order = save(order, "order")
             product = product_job.result()
-            orderline, q_line = keep_orderlines(loaded, order, product)
-            line_job = pool.submit(save, orderline, "orderline")
+            orderline, q_line = keep_orderlines(loaded, order, product, hold)
+            orderline = save(orderline, "orderline")
             set_aside = summarize_set_aside([q_city, q_customer, q_product, q_order, q_line])
             quarantine_job = pool.submit(store.write, set_aside, "quarantine", version)
             stored = {"city": city_job.result(), "customer": customer, "product": product, "order": order,
-                      "orderline": line_job.result(), "price_history": history_job.result()}
+                      "orderline": orderline, "price_history": history_job.result()}
             quarantine_job.result()
             names = list(stored)
             counts = dict(zip(names, pool.map(lambda n: stored[n].count(), names)))
