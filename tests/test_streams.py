@@ -89,7 +89,7 @@ def test_a_batch_writes_only_the_buckets_it_touches(spark, folder):
     feeds.buyers_handler(state, t)(change, 0)
     for table in ("orderline", "product_buyers"):
         before, after = state.tables(0)[table]["parts"], state.tables(1)[table]["parts"]
-        assert len(before) > 1 and [b for b in before if before[b] != after[b]] == [b for b in after if "v=1/" in after[b]]
+        assert len(before) > 1 and [b for b in before if before[b] != after[b]] == [b for b in after if after[b].startswith(f"{state.path(table, 1)}/")]
         assert sum("v=1/" in p and state.root in p for p in after.values()) == 1
     want_buyers, want_lines = changes.buyers_refresh(buyers.product_buyers(t), t, change)
     assert rows(state.read("orderline", 1)) == rows(want_lines) and rows(state.read("product_buyers", 1)) == rows(want_buyers)
