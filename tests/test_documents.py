@@ -9,8 +9,9 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from tillbook import runs
+from tillbook import runs, schemas
 from tillbook.oracle import _read
+from tillbook.plans import documents, load
 
 TABLES = ["raw_customers", "raw_products", "raw_orders", "raw_orderlines"]
 
@@ -182,3 +183,24 @@ def test_export_all_counts(case):
     with_city = sum(1 for c in t["customer"] if c["zip"] in {ci["zip"] for ci in t["city"]})
     assert got == {"prod": len(t["product"]), "cust": with_city, "custom1": len(t["city"]),
                    "custom2": len(t["product"])}
+
+
+def few_tables(spark):
+    """Made-up tables: two products, three customers of one zip, and orders of theirs with ids in several ranges."""
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+    customers = [(i, f"N{i}", "B", None, "1 Road", None, None, None, 501) for i in (3, 70000, 140000)]
+    orders = [(i, None, None, c) for i, c in ((200000, 3), (5, 3), (70001, 3), (9, 70000), (12, 140000))]
+    return load.Tables(
+        table([(501, "Here", "NY"), (502, "There", "MA")], schemas.CITY), table(customers, schemas.CUSTOMER),
+        table([(1, "Tea }", Decimal("1.50"), 4), (2, "Cup", None, None)], schemas.PRODUCT),
+        table(orders, schemas.ORDER), table([(o[0], 1, 2) for o in orders], schemas.ORDERLINE))
+
+
+def test_documents_of_large_products_are_joined_from_ranges(spark):
+    t = few_tables(spark)
+    large = spark.createDataFrame([(1,), (2,)], "product_id bigint")
+    found = {r.product_id: parse(r.document) for r in documents.product_order_documents(t, large).collect()}
+    assert [o["order_id"] for o in found[1]["orders"]] == [5, 9, 12, 70001, 200000]
+    assert found[1]["product_name"] == "Tea }" and found[2]["orders"] == []
+    assert found == {r.product_id: parse(r.document) for r in documents.product_order_documents(t).collect()}
