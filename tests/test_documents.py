@@ -204,3 +204,13 @@ def test_documents_of_large_products_are_joined_from_ranges(spark):
     assert [o["order_id"] for o in found[1]["orders"]] == [5, 9, 12, 70001, 200000]
     assert found[1]["product_name"] == "Tea }" and found[2]["orders"] == []
     assert found == {r.product_id: parse(r.document) for r in documents.product_order_documents(t).collect()}
+
+
+def test_documents_of_large_zips_and_customers_are_joined_from_ranges(spark):
+    t = few_tables(spark)
+    zips, owners = spark.createDataFrame([(501,)], "zip int"), spark.createDataFrame([(3,)], "customer_id bigint")
+    found = {r.zip: parse(r.document) for r in documents.regional_documents(t, zips, owners).collect()}
+    customers = found["00501"]["customers"]
+    assert [c["customer_id"] for c in customers] == [3, 70000, 140000] and found["00502"]["customers"] == []
+    assert [o["order_id"] for o in customers[0]["orders"]] == [5, 70001, 200000]
+    assert found == {r.zip: parse(r.document) for r in documents.regional_documents(t).collect()}
