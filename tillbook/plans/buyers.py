@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions import buyer_label, ordered_distinct_concat
+from tillbook.functions import buyer_label, large_groups, ordered_distinct_concat
 from tillbook.plans.load import Tables
 from tillbook.sources.snapshots import SnapshotStore
 
@@ -29,7 +29,8 @@ def buyer_lists(orderline: DataFrame, order: DataFrame, customer: DataFrame) ->
     p = purchases(orderline.select("order_id", "product_id"), order, customer)
     labelled = p.select("product_id", "customer_id",
                         buyer_label("customer_id", "firstName", "lastName").alias("label"))
-    return ordered_distinct_concat(labelled, "product_id", "customer_id", "label", "customers")
+    return ordered_distinct_concat(labelled, "product_id", "customer_id", "label", "customers",
+                                   large=large_groups(orderline, "product_id"))
 
 
 def product_buyers(tables: Tables) -> DataFrame:
