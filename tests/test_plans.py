@@ -58,3 +58,11 @@ def test_set_aside_rows_and_kept_rows_share_one_join(spark):
     assert all("InMemoryTableScan" in plan_of(df) for df in (kept, lost)) and len(held) == 1
     assert [r.id for r in kept.collect()] == [1] and [r.key_text for r in lost.collect()] == ["2"]
     held[0].unpersist()
+
+
+def test_order_lines_are_dealt_by_order_before_they_are_counted(spark):
+    # Made-up rows: five orders with one line each.
+    raw = spark.createDataFrame([(str(i), "1") for i in range(5)], schemas.ORDERLINE_COLUMNS)
+    plan = plan_of(load.load_orderline(raw).groupBy("order_id").count())
+    assert plan.count("Exchange hashpartitioning(order_id") == 1
+    assert "partial_count" not in plan[plan.index("Exchange hashpartitioning(order_id"):]

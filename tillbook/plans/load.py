@@ -271,12 +271,13 @@ def load_orderline(raw_orderlines: DataFrame) -> DataFrame:
     """One row per (order, product) with quantity = number of raw rows.
 
     Rows with a blank or invalid order or product id are dropped. Grouping is
-    on the parsed ids, so ``01`` and ``1`` are one product. The count is
-    aggregated partially before the shuffle, so a best-selling product costs
-    one record per task per order.
+    on the parsed ids, so ``01`` and ``1`` are one product. Nearly every raw row
+    is a group of its own, so rows are dealt by order before they are counted:
+    counting within a file's split first would keep all its rows in memory and
+    save little. Joins to Order and counts by key need no further shuffle.
     """
-    c = cleaned_orderlines(spread(raw_orderlines))
-    return (c.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    c = cleaned_orderlines(spread(raw_orderlines)).select("order_id", "product_id")
+    return (_together(c.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()), "order_id")
             .groupBy("order_id", "product_id")
             .agg(F.count(F.lit(1)).cast("int").alias("quantity")))
 
