@@ -82,3 +82,14 @@ def test_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
     assert sorted(r.id for r in found.collect()) == [0, 999]
     assert len({os.path.dirname(f) for f in found.inputFiles()}) <= 3 < len(store.tables(0)["t"]["parts"])
     assert store.lookup("t", 0, spark.createDataFrame([], "k bigint")).count() == 0
+
+
+def test_an_export_takes_much_less_disk_than_its_text(spark, scratch):
+    # Made-up documents that repeat a name, as exports do.
+    df = spark.range(2000).selectExpr("""concat('{"id":', id, ',"name":"Everyday Coffee Beans"}') AS document""")
+    target = os.path.join(scratch, "repeated")
+    write_documents(df, "document", target)
+    stored = sum(os.path.getsize(os.path.join(target, f)) for f in os.listdir(target))
+    text = spark.read.text(target)
+    assert sorted(text.collect()) == sorted(df.collect())
+    assert stored * 4 < text.selectExpr("sum(length(value))").first()[0]
