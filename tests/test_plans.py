@@ -7,6 +7,7 @@ import pytest
 
 from tillbook import runs, schemas
 from tillbook.plans import load
+from tillbook.sources import workspace
 from tillbook.sources.raw import RawTables
 
 PLAIN = ["product_buyers", "customer_documents", "regional_documents", "product_order_documents",
@@ -66,3 +67,31 @@ def test_order_lines_are_dealt_by_order_before_they_are_counted(spark):
     plan = plan_of(load.load_orderline(raw).groupBy("order_id").count())
     assert plan.count("Exchange hashpartitioning(order_id") == 1
     assert "partial_count" not in plan[plan.index("Exchange hashpartitioning(order_id"):]
+
+
+def test_large_tables_are_dealt_over_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TASK_ROWS", 2)
+    # Made-up rows: forty orders with one line each.
+    raw = spark.createDataFrame([(str(i), "1") for i in range(40)], schemas.ORDERLINE_COLUMNS)
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 20\)", plan_of(load.load_orderline(raw)))
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    try:
+        workspace.widen_shuffles(spark, 40)
+        workspace.widen_shuffles(spark, 30)
+        assert spark.conf.get(setting) == "20"
+        assert re.search(r"hashpartitioning\(PID#\d+, 20\)", plan_of(raw.groupBy("PID").count()))
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_repeated_keys_are_marked_once_for_kept_and_set_aside_rows(spark):
+    # Made-up products: one whole, one twice with different names, one without an id, one breaking a rule.
+    rows = [("1", [], 1, "a"), ("01", [], 1, "a"), ("2", [], 2, "b"), ("2", [], 2, "c"), (None, [], None, "d"), ("x", ["id_invalid"], None, "e")]
+    df = spark.createDataFrame(rows, "_raw_key string, _rules array<string>, id long, name string")
+    schema, held = df.select("id", "name").schema, []
+    kept, aside = load.keep_unique(df, "product", "id", schema, hold=lambda d: held.append(d.persist()) or d)
+    assert len(held) == 1 and all("InMemoryTableScan" in plan_of(d) for d in (kept, aside))
+    assert [tuple(r) for r in kept.collect()] == [(1, "a")]
+    assert sorted((r.rule, r.key_text) for r in aside.collect()) == [
+        ("duplicate_key", "2"), ("duplicate_key", "2"), ("id_invalid", "x"), ("null_key", None)]
+    held[0].unpersist()
