@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillbook import runs, schemas
+from tillbook.plans import load
 from tillbook.sources.csv import read_staging
 from tillbook.sources.documents import write_documents
 from tillbook.sources.snapshots import SnapshotStore
@@ -93,3 +94,23 @@ def test_an_export_takes_much_less_disk_than_its_text(spark, scratch):
     text = spark.read.text(target)
     assert sorted(text.collect()) == sorted(df.collect())
     assert stored * 4 < text.selectExpr("sum(length(value))").first()[0]
+
+
+def test_a_reload_parses_its_files_once(spark, scratch, monkeypatch):
+    # Made-up files of one row each.
+    paths = {}
+    for name, text in (("customers", "ID,FN,LN,CT,ST,ZP,S1,S2,EM,BD\n" + ",".join(["1"] * 10)), ("products", "ID,Name,Price,QOH\n1,a,2,3"),
+                       ("orders", "OID,CID,Ordered,Shipped\n1,1,,"), ("orderlines", "OID,PID\n1,1")):
+        paths[name] = f"{scratch}/{name}.csv"
+        with open(paths[name], "w") as f:
+            f.write(text + "\n")
+    seen, publish = [], load.publish
+
+    def watched(spark, raw, store):
+        seen.extend(df.inputFiles()[0] for df in vars(raw).values())
+        return publish(spark, raw, store)
+    monkeypatch.setattr(load, "publish", watched)
+    counts = dict(load.full_reload(spark, paths, f"{scratch}/tables").collect())
+    assert counts["product"] == counts["order"] == counts["orderline"] == 1
+    assert len(seen) == 4 and all(f.endswith(".parquet") for f in seen)
+    assert not any(os.path.exists(f.removeprefix("file://")) for f in seen)
