@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tillbook import runs, schemas
+from tillbook.operators.checks import orphans
 from tillbook.plans import load
 from tillbook.sources import workspace
 from tillbook.sources.raw import RawTables
@@ -69,6 +70,14 @@ def test_order_lines_are_dealt_by_order_before_they_are_counted(spark):
     assert "partial_count" not in plan[plan.index("Exchange hashpartitioning(order_id"):]
 
 
+def test_rows_are_counted_before_they_meet_their_parents(spark):
+    child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "parent_id int")
+    found = orphans(child, "parent_id", spark.createDataFrame([(1,), (1,), (None,)], "id int"), "id")
+    plan = plan_of(found)
+    assert 0 < plan.index("Join") < plan.index("partial_count")
+    assert [tuple(r) for r in found.collect()] == [(2, 2)]
+
+
 def test_large_tables_are_dealt_over_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(workspace, "TASK_ROWS", 2)
     # Made-up rows: forty orders with one line each.

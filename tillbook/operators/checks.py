@@ -21,11 +21,16 @@ def duplicate_keys(df: DataFrame, keys, count_col: str = "rows") -> DataFrame:
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str,
             count_col: str = "child_rows") -> DataFrame:
     """Non-NULL foreign-key values of ``child`` that name no ``parent`` row,
-    with the number of child rows carrying each."""
-    parent_keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
-    missing = (child.where(F.col(fk).isNotNull())
-               .join(parent_keys, F.col(fk) == F.col("_pk"), "left_anti"))
-    return missing.groupBy(fk).agg(F.count(F.lit(1)).alias(count_col))
+    with the number of child rows carrying each.
+
+    Child rows are counted per value before they meet the parents, so that a
+    frequent value is one row in the join. An anti join would be moved below the
+    count, to all rows of ``child``."""
+    parent_keys = (parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
+                   .withColumn("_found", F.lit(True)))
+    counted = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias(count_col))
+    return (counted.join(parent_keys, F.col(fk) == F.col("_pk"), "left")
+            .where(F.col("_found").isNull()).select(fk, count_col))
 
 
 def failed_rules(rules) -> Column:
